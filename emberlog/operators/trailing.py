@@ -34,6 +34,10 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp"))
 
 
+def _window_micros(window_seconds: float) -> int:
+    return int(round(float(window_seconds) * _MICROS))
+
+
 def trailing_counts(
     arrivals: DataFrame,
     *,
@@ -59,6 +63,7 @@ def trailing_counts(
         The record's own timestamp, compared with ``now - window``.
     hits:
         ``name -> (predicate, window_seconds)``; one count column per entry.
+        Windows may be fractional (microsecond resolution).
     order:
         Sort expressions that break ties in ``clock`` (arrival order).
     group:
@@ -86,7 +91,7 @@ def trailing_counts(
             (
                 F.coalesce(pred, F.lit(False))
                 & F.col(event_time).isNotNull()
-                & (_micros(F.col(event_time)) + F.lit(win * _MICROS) >= now)
+                & (_micros(F.col(event_time)) + F.lit(_window_micros(win)) >= now)
             ).alias(f"__h_{n}")
             for n, (pred, win) in hits.items()
         ],
@@ -103,7 +108,7 @@ def trailing_counts(
     for n, (_pred, win) in hits.items():
         exp = (
             staged.where(F.col(f"__h_{n}"))
-            .groupBy(*group, (_micros(F.col(event_time)) + F.lit(win * _MICROS)).alias("__t"))
+            .groupBy(*group, (_micros(F.col(event_time)) + F.lit(_window_micros(win))).alias("__t"))
             .agg((-F.count(F.lit(1))).alias(f"__d_{n}"))
             .select(*group, "__t", F.lit(2).alias("__ph"), F.lit(False).alias("__probe"), f"__d_{n}")
         )
