@@ -85,6 +85,16 @@ def lenient_wire_time(text: Column) -> Column:
     )
 
 
+def _fields_once(staged: DataFrame, carry: tuple[str, ...], fields: list[Column]) -> DataFrame:
+    """Unpack a parsed struct through a one-row generator.
+
+    Filters written on the unpacked fields then stay above the generator, so
+    Catalyst cannot push them down into the scan as copies of the (costly)
+    JSON parse: every payload is parsed exactly once per query.
+    """
+    return staged.select(*carry, F.inline(F.array(F.struct(*fields))))
+
+
 def parse_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse payload texts into the stored log layout, permissively.
 
@@ -93,13 +103,13 @@ def parse_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...] =
     is kept.  ``keep`` columns are carried in front of the four log columns.
     """
     w = F.from_json(F.col(text_col), WIRE_SCHEMA, PERMISSIVE_JSON)
-    return df.select(*keep, w.alias("__w")).select(
-        *keep,
+    staged = df.select(*keep, w.alias("__w"))
+    return _fields_once(staged, keep, [
         F.col("__w.log_level").alias("log_level"),
         F.col("__w.log_type").alias("log_type"),
         F.col("__w.message").alias("message"),
         exact_wire_time(F.col("__w.timestamp")).alias("timestamp"),
-    )
+    ])
 
 
 def validate_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -119,16 +129,15 @@ def validate_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...
         .when(ts_text.isNull(), F.lit("not a strict JSON object with a timestamp string"))
         .when(ts.isNull(), F.lit("unreadable timestamp"))
     )
-    return staged.select(
-        *keep,
-        "payload",
+    return _fields_once(staged, keep, [
+        F.col("payload").alias("payload"),
         F.col("__s.log_level").alias("log_level"),
         F.col("__s.log_type").alias("log_type"),
         F.col("__s.message").alias("message"),
         ts.alias("timestamp"),
         ts.isNotNull().alias("valid"),
         reason.alias("reject_reason"),
-    )
+    ])
 
 
 def encode_logs(df: DataFrame) -> DataFrame:

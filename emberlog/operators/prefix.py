@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 
 BUCKET = "__bucket"
 GROUP = "__group"
-# Rows per bucket: small enough to sort in one task's memory, large enough
-# that the carry table stays tiny.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Rows per bucket: a bucket is sorted by one task (narrow rows, a few hundred
+# MB with spilling), and the number of buckets, hence the cut points sent to
+# the driver and the carry table, stays small even for trillions of rows.
+DEFAULT_ROWS_PER_BUCKET = 8_000_000
 
 
 def bucket_bounds(
@@ -39,7 +40,7 @@ def bucket_bounds(
     time_col: Column,
     *,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    min_buckets: int | None = None,
+    min_buckets: int = 1,
 ) -> list[float]:
     """Approximate quantile cut points of ``time_col`` for balanced buckets.
 
@@ -48,9 +49,6 @@ def bucket_bounds(
     reads one column and parses nothing.  Returns a sorted list of distinct
     cut points; bucket ``k`` holds keys in ``[bounds[k-1], bounds[k])``.
     """
-    spark = sample.sparkSession
-    if min_buckets is None:
-        min_buckets = spark.sparkContext.defaultParallelism
     rows = sample.count()
     buckets = max(1, int(min_buckets), math.ceil(rows / max(1, rows_per_bucket)))
     if buckets == 1 or rows == 0:
@@ -81,12 +79,15 @@ def running_totals(
     order: Sequence[Column],
     sums: dict[str, Column],
     group: Sequence[str] = (),
+    single_bucket: bool = False,
 ) -> DataFrame:
     """Inclusive running sums of ``sums`` over ``order``, within ``group``.
 
     ``df`` must carry ``__bucket`` (see :func:`with_bucket`) assigned on the
     leading order key.  Returns ``df`` plus one column per entry of ``sums``.
-    Group keys may be NULL; NULL forms its own group.
+    Group keys may be NULL; NULL forms its own group.  ``df`` is read twice
+    (running sums and bucket totals), so pass a cheap or checkpointed input.
+    With ``single_bucket`` there is nothing to carry and the totals are skipped.
     """
     keyed = df
     part: list[Column] = [F.col(BUCKET)]
@@ -101,8 +102,8 @@ def running_totals(
     local = deltas.select(
         "*", *[F.sum(f"__s_{n}").over(within).alias(f"__l_{n}") for n in names]
     )
-    # Bucket totals come from the same shuffled, windowed data, so the input
-    # is read once and the exchange is reused.
+    if single_bucket:
+        return local.select(*df.columns, *[F.col(f"__l_{n}").alias(n) for n in names])
     totals = local.groupBy(*join_keys).agg(*[F.sum(f"__s_{n}").alias(f"__t_{n}") for n in names])
     earlier = (
         Window.partitionBy(*([F.col(GROUP)] if group else []))
@@ -119,3 +120,31 @@ def running_totals(
         *[(F.col(f"__l_{n}") + F.coalesce(F.col(f"__c_{n}"), F.lit(0))).alias(n) for n in names],
     )
     return out
+
+
+def ordered_totals(
+    df: DataFrame,
+    *,
+    time_col: str,
+    ties: Sequence[str] = (),
+    sums: dict[str, Column],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Running sums over the global order ``(time_col, *ties)``, in one call.
+
+    ``df`` is checkpointed first (it is read several times: cut points,
+    running sums, bucket totals), then bucketed on ``time_col``.
+    """
+    from emberlog.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    fixed = df.withColumn("__ot", F.unix_micros(F.col(time_col).cast("timestamp"))).checkpoint(eager=True)
+    bounds = bucket_bounds(fixed, F.col("__ot"), rows_per_bucket=rows_per_bucket)
+    keyed = with_bucket(fixed, "__ot", bounds)
+    out = running_totals(
+        keyed,
+        order=[F.col("__ot"), *[F.col(c) for c in ties]],
+        sums=sums,
+        single_bucket=not bounds,
+    )
+    return out.drop("__ot", BUCKET)

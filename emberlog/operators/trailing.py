@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlog.operators.prefix import BUCKET, bucket_bounds, running_totals, with_bucket
+from emberlog.session import shared_dir
 
 _MICROS = 1_000_000
 
@@ -50,6 +51,7 @@ def trailing_counts(
     emit_arrivals: bool = True,
     bounds: Sequence[float] | None = None,
     carried: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Trailing hit counts for every arrival (and for extra probe instants).
 
@@ -81,6 +83,12 @@ def trailing_counts(
         Hits that arrived before all of ``arrivals`` and may still be live:
         columns ``group + ['expire_us', 'hits']`` for the single entry of
         ``hits``.  Used by the streaming job to carry window state.
+    materialize:
+        Checkpoint the narrow staged rows (clock, tie-breakers, hit flags and
+        payload) to the shared checkpoint folder, so that the sweep, the
+        expiry aggregation and the bucket totals read them instead of
+        recomputing ``arrivals`` (for topics, re-parsing every payload).  Pass
+        False when ``arrivals`` is already cached, as in a micro-batch.
     """
     names = list(hits)
     now = _micros(F.col(clock))
@@ -96,6 +104,9 @@ def trailing_counts(
             for n, (pred, win) in hits.items()
         ],
     )
+    if materialize:
+        shared_dir(arrivals.sparkSession)
+        staged = staged.checkpoint(eager=True)
     payload = list(arrivals.columns)
     rows = staged.select(
         *payload,
@@ -150,13 +161,14 @@ def trailing_counts(
         events = events.unionByName(p, allowMissingColumns=True)
     events = events.fillna(0, subset=[f"__d_{n}" for n in names])
     if bounds is None:
-        bounds = bucket_bounds(arrivals, _micros(F.col(clock)))
+        bounds = bucket_bounds(staged, F.col("__t"))
     events = with_bucket(events, "__t", bounds)
     counted = running_totals(
         events,
         order=[F.col("__t"), F.col("__ph"), *order],
         sums={n: F.col(f"__d_{n}") for n in names},
         group=group,
+        single_bucket=not bounds,
     )
     keep = payload + [c for c in (probes.columns if probes is not None else []) if c not in payload]
     return counted.where(F.col("__probe")).select(*keep, *names)

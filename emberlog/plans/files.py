@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberlog.functions.levels import is_error
 from emberlog.operators.landing import parse_landing, validate_landing
-from emberlog.operators.prefix import bucket_bounds
 from emberlog.operators.trailing import trailing_counts
 from emberlog.plans.trailing import THRESHOLD, WINDOW_SECONDS
 from emberlog.session import use_utc
@@ -30,14 +29,12 @@ def landing_error_counts(lines: DataFrame, window_seconds: int = WINDOW_SECONDS)
     valid = validate_landing(lines).where("valid").select(
         "file_name", "line_no", "arrived_at", "timestamp", "log_level"
     )
-    bounds = bucket_bounds(lines, F.unix_micros("modified_at"))
     return trailing_counts(
         valid,
         clock="arrived_at",
         event_time="timestamp",
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=(F.col("file_name"), F.col("line_no")),
-        bounds=bounds,
     )
 
 

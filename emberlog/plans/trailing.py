@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emberlog.functions.levels import is_error, is_level_exact, is_level_ignore_case, type_key
 from emberlog.functions.render import trailing_alert_line, trailing_status_line
 from emberlog.operators.records import valid_records
-from emberlog.operators.trailing import topic_bounds, trailing_counts
+from emberlog.operators.trailing import trailing_counts
 from emberlog.session import use_utc
 from emberlog.sources.tables import read_alert_rules, read_stored_logs, read_topic
 
@@ -46,7 +46,7 @@ def topic_error_counts(
         event_time="timestamp",
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=arrival_ties(),
-        bounds=bounds if bounds is not None else topic_bounds(topic),
+        bounds=bounds,
     )
     return counted.select(
         "kafka_partition", "kafka_offset", F.col("kafka_time").alias("evaluated_at"), "error_count"
@@ -141,7 +141,6 @@ def counts_by_log_type(topic: DataFrame, window_seconds: int = WINDOW_SECONDS) -
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=arrival_ties(),
         group=("type_key",),
-        bounds=topic_bounds(topic),
     )
     return counted.select(
         "kafka_partition", "kafka_offset", "type_key", F.col("kafka_time").alias("evaluated_at"), "error_count"
@@ -178,7 +177,6 @@ def pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time="timestamp",
         hits={"match_count": (hit, WINDOW_SECONDS)},
         order=arrival_ties(),
-        bounds=topic_bounds(topic),
     )
     return counted.where(threshold("match_count")).select(
         "kafka_partition", "kafka_offset", F.col("kafka_time").alias("evaluated_at"), "match_count"
@@ -229,7 +227,6 @@ def evaluate_rules(topic: DataFrame, rules_df: DataFrame) -> DataFrame:
         event_time="timestamp",
         hits=hits,
         order=arrival_ties(),
-        bounds=topic_bounds(topic),
     )
     fired = []
     for r in rules:

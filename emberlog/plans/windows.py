@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from emberlog.functions.levels import is_error, type_key
 from emberlog.operators import records as rec
-from emberlog.operators.prefix import bucket_bounds, running_totals, with_bucket
-from emberlog.operators.trailing import topic_bounds, trailing_counts
+from emberlog.operators.prefix import ordered_totals
+from emberlog.operators.trailing import trailing_counts
 from emberlog.plans.trailing import THRESHOLD, WINDOW_SECONDS, topic_error_counts
-from emberlog.session import use_utc
+from emberlog.session import shared_dir, use_utc
 from emberlog.sources.tables import read_topic
 
 # The pandas steps below run on executors; ship them by value so workers do
@@ -78,34 +78,25 @@ def error_window_series(spark: SparkSession, data_dir: str) -> DataFrame:
         order=(F.col("kafka_partition"), F.col("kafka_offset")),
         probes=minute_instants(topic),
         emit_arrivals=False,
-        bounds=topic_bounds(topic),
     )
     return series.select(
         F.col("kafka_time").alias("at"), "error_count", (F.col("error_count") >= THRESHOLD).alias("alert")
     )
 
 
-def _ordered(counts: DataFrame, sums: dict, bounds) -> DataFrame:
+def _ordered(counts: DataFrame, sums: dict) -> DataFrame:
     """Running totals of ``sums`` over arrival order (evaluated_at, partition, offset)."""
-    keyed = with_bucket(counts.withColumn("__t", F.unix_micros("evaluated_at")), "__t", bounds)
-    out = running_totals(
-        keyed,
-        order=[F.col("__t"), F.col("kafka_partition"), F.col("kafka_offset")],
-        sums=sums,
-    )
-    return out.drop("__t", "__bucket")
+    return ordered_totals(counts, time_col="evaluated_at", ties=("kafka_partition", "kafka_offset"), sums=sums)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive alerting records, from the first alert to the last before the count drops."""
     use_utc(spark)
-    topic = read_topic(spark, data_dir)
-    bounds = topic_bounds(topic)
-    counts = topic_error_counts(topic, bounds=bounds)
+    counts = topic_error_counts(read_topic(spark, data_dir))
     flag = F.col("error_count") >= THRESHOLD
     # Row number minus the running count of alerting rows is constant along a
     # run of consecutive alerting rows and differs between runs.
-    ranked = _ordered(counts.withColumn("__alert", flag), {"__pos": F.lit(1), "__alerts": F.col("__alert").cast("long")}, bounds)
+    ranked = _ordered(counts.withColumn("__alert", flag), {"__pos": F.lit(1), "__alerts": F.col("__alert").cast("long")})
     runs = ranked.where("__alert").withColumn("__run", F.col("__pos") - F.col("__alerts"))
     first = F.min_by(F.struct("kafka_partition", "kafka_offset"),
                      F.struct("evaluated_at", "kafka_partition", "kafka_offset"))
@@ -149,9 +140,7 @@ def alert_with_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     runs per segment with ``applyInPandas``.
     """
     use_utc(spark)
-    topic = read_topic(spark, data_dir)
-    bounds = topic_bounds(topic)
-    counts = topic_error_counts(topic, bounds=bounds)
+    counts = topic_error_counts(read_topic(spark, data_dir))
     cands = counts.where(F.col("error_count") >= THRESHOLD)
     # A candidate starts a segment when no earlier candidate lies within the
     # cooldown before it (strictly): count candidates in (t - cooldown, t].
@@ -161,10 +150,9 @@ def alert_with_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time="evaluated_at",
         hits={"__near": (F.lit(True), COOLDOWN_SECONDS - 1e-6)},
         order=(F.col("kafka_partition"), F.col("kafka_offset")),
-        bounds=bounds,
     )
     starts = near.withColumn("__start", (F.col("__near") == 1).cast("long")).drop("__near")
-    segs = _ordered(starts, {"__segment": F.col("__start")}, bounds)
+    segs = _ordered(starts, {"__segment": F.col("__start")})
     staged = segs.select("__segment", "kafka_partition", "kafka_offset", "evaluated_at", "error_count",
                          F.unix_micros("evaluated_at").alias("__t"))
     return staged.groupBy("__segment").applyInPandas(
@@ -184,23 +172,19 @@ def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     errors = rec.valid_records(read_topic(spark, data_dir)).where(is_error(F.col("log_level")))
+    shared_dir(spark)
     per_type = errors.groupBy("timestamp", type_key(F.col("log_type")).alias("type_key")).agg(
         F.count(F.lit(1)).alias("n")
-    )
+    ).checkpoint(eager=True)
     seconds = per_type.groupBy("timestamp").agg(F.sum("n").alias("n"))
-    bounds = bucket_bounds(seconds, F.unix_micros("timestamp"))
     near = trailing_counts(
         seconds,
         clock="timestamp",
         event_time="timestamp",
         hits={"__near": (F.lit(True), INCIDENT_GAP_SECONDS)},
-        bounds=bounds,
-    )
-    starts = with_bucket(
-        near.withColumn("__start", (F.col("__near") == 1).cast("long")).withColumn("__t", F.unix_micros("timestamp")),
-        "__t", bounds,
     )
-    numbered = running_totals(starts, order=[F.col("__t")], sums={"incident": F.col("__start")})
+    starts = near.withColumn("__start", (F.col("__near") == 1).cast("long"))
+    numbered = ordered_totals(starts, time_col="timestamp", sums={"incident": F.col("__start")})
     ids = numbered.select("timestamp", "incident")
     tagged = per_type.join(ids, "timestamp")
     return tagged.groupBy("incident").agg(

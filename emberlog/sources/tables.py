@@ -37,9 +37,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, which
+    would then parse every payload alone.  Large tables split into many scan
+    partitions and are left as they are; only small, unsplittable inputs pay
+    for this shuffle.  Hashing the record key keeps the split deterministic
+    when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])
+
+
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic with its broker time as a session timestamp."""
-    df = read_table(spark, data_dir, "log_topic")
+    df = spread(read_table(spark, data_dir, "log_topic"), "kafka_partition", "kafka_offset")
     return df.withColumn("kafka_time", F.col("kafka_time").cast("timestamp"))
 
 
@@ -57,7 +72,7 @@ def read_batch_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = read_table(spark, data_dir, "log_lines")
+    df = spread(read_table(spark, data_dir, "log_lines"), "file_name", "line_no")
     return df.withColumn("modified_at", F.col("modified_at").cast("timestamp"))
 
 

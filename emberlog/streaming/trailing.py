@@ -89,6 +89,7 @@ def start_trailing_alerts(
                 order=(F.col("kafka_partition"), F.col("kafka_offset")),
                 bounds=bounds,
                 carried=carried,
+                materialize=False,
             ).select(*COORDS, F.col("kafka_time").alias("evaluated_at"), "error_count").persist()
             write_batch(counts, f"{out}/counts", batch_id)
             alerts = counts.where(F.col("error_count") >= threshold).withColumn(
