@@ -85,6 +85,20 @@ def lenient_wire_time(text: Column) -> Column:
     )
 
 
+def one_object(text: Column, schema: T.DataType = WIRE_SCHEMA, options: dict | None = None) -> Column:
+    """Parse ``text`` as exactly one JSON object, else NULL.
+
+    Spark's JSON reader stops after the first value and ignores what follows
+    it, so ``{...} tail`` would parse.  Parsing the text inside a wrapper,
+    ``[{"v": <text>}]``, makes trailing content a syntax error of the wrapper;
+    empty text, ``null`` and non-object values give NULL.
+    """
+    wrapped = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
+    holder = T.ArrayType(T.StructType([T.StructField("v", schema)]))
+    arr = F.from_json(wrapped, holder, options or PERMISSIVE_JSON)
+    return F.when(F.size(arr) == 1, arr[0]["v"])
+
+
 def _fields_once(staged: DataFrame, carry: tuple[str, ...], fields: list[Column]) -> DataFrame:
     """Unpack a parsed struct through a one-row generator.
 
@@ -102,7 +116,7 @@ def parse_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...] =
     becomes its compact JSON text; malformed text yields an all-NULL row, which
     is kept.  ``keep`` columns are carried in front of the four log columns.
     """
-    w = F.from_json(F.col(text_col), WIRE_SCHEMA, PERMISSIVE_JSON)
+    w = one_object(F.col(text_col), WIRE_SCHEMA, PERMISSIVE_JSON)
     staged = df.select(*keep, w.alias("__w"))
     return _fields_once(staged, keep, [
         F.col("__w.log_level").alias("log_level"),
@@ -120,7 +134,7 @@ def validate_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...
     (NULL when valid).  The payload is kept so that rejected rows can be set
     aside with it.
     """
-    s = F.from_json(F.col(text_col), WIRE_SCHEMA, STRICT_JSON)
+    s = one_object(F.col(text_col), WIRE_SCHEMA, STRICT_JSON)
     staged = df.select(*keep, F.col(text_col).alias("payload"), s.alias("__s"))
     ts_text = F.col("__s.timestamp")
     ts = lenient_wire_time(ts_text)

@@ -75,3 +75,23 @@ def batch_offsets_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the offset log: re-run batches, gaps and overlaps per partition."""
     use_utc(spark)
     return offset_log_issues(read_batch_offsets(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the offset-log audit, over a view named
+# batch_offsets.  Tests compare the job with it.
+BATCH_OFFSETS_CHECK_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, topic, kafka_partition
+                               ORDER BY committed_at, start_offset, end_offset) AS n
+  FROM batch_offsets
+), seq AS (
+  SELECT *, lag(end_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY batch_id) AS prev_end
+  FROM ranked WHERE n = 1
+)
+SELECT batch_id, topic, kafka_partition, 'rerun' AS issue FROM ranked WHERE n > 1
+UNION ALL
+SELECT batch_id, topic, kafka_partition,
+       CASE WHEN prev_end IS NULL OR start_offset > prev_end THEN 'gap' ELSE 'overlap' END AS issue
+FROM seq
+WHERE (prev_end IS NULL AND start_offset > 0) OR start_offset <> prev_end
+"""

@@ -64,3 +64,25 @@ def publish_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows encoded as one JSON message each, ready to publish."""
     use_utc(spark)
     return encode_logs(read_stored_logs(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the store jobs return, over views
+# named after the tables.  Tests compare each job with its statement.
+RETENTION_KEPT_SQL = """
+SELECT log_level, log_type, message, "timestamp" FROM stored_logs
+WHERE "timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2026-03-01 12:00:00+00' - INTERVAL 1 DAY
+"""
+
+RETENTION_EXPIRED_SQL = """
+SELECT log_level, log_type, message, "timestamp" FROM stored_logs
+WHERE "timestamp" < TIMESTAMPTZ '2026-03-01 12:00:00+00' - INTERVAL 1 DAY
+"""
+
+STORE_DEDUPE_SQL = """
+SELECT DISTINCT log_level, log_type, message, "timestamp" FROM stored_logs
+"""
+
+STORE_DUPLICATE_ROWS_SQL = """
+SELECT log_level, log_type, message, "timestamp", count(*) AS copies
+FROM stored_logs GROUP BY ALL HAVING count(*) > 1
+"""

@@ -274,3 +274,20 @@ def stored_table_trailing_alerts(spark: SparkSession, data_dir: str) -> DataFram
     return counts.where(threshold("error_count")).select(
         "log_level", "log_type", "message", "timestamp", "error_count"
     )
+
+
+# Reference SQL (DuckDB dialect) for the stored-table alerts, over a view named
+# stored_logs: a range self-join, fine for small tables and tests.
+STORED_TABLE_TRAILING_ALERTS_SQL = """
+WITH r AS (
+  SELECT log_level, log_type, message, "timestamp",
+         row_number() OVER (ORDER BY "timestamp", log_level NULLS FIRST, log_type NULLS FIRST,
+                            message NULLS FIRST) AS rn
+  FROM stored_logs WHERE "timestamp" IS NOT NULL
+)
+SELECT a.log_level, a.log_type, a.message, a."timestamp", count(b.rn) AS error_count
+FROM r a LEFT JOIN r b
+  ON b.rn <= a.rn AND upper(b.log_level) = 'ERROR' AND b."timestamp" >= a."timestamp" - INTERVAL 300 SECOND
+GROUP BY a.rn, a.log_level, a.log_type, a.message, a."timestamp"
+HAVING count(b.rn) >= 10
+"""
