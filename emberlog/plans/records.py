@@ -132,3 +132,13 @@ def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     flags = redelivery_flags(read_topic(spark, data_dir))
     return flags.where(~F.col("is_retry")).select("kafka_partition", "kafka_offset", "kafka_time")
+
+
+def quarantine_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected topic records per UTC day of broker time and rejection reason.
+
+    Shows which kinds of unreadable records producers send, and since when.
+    """
+    use_utc(spark)
+    rejected = rec.rejected_records(read_topic(spark, data_dir), keep=rec.COORDS + ("kafka_time",))
+    return rejected.groupBy(F.to_date("kafka_time").alias("day"), "reason").agg(F.count(F.lit(1)).alias("records"))

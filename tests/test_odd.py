@@ -32,3 +32,5 @@ def test_validation_splits_every_record(spark, data_root):
     valid = records.validate_log_records(spark, odd).count()
     rejected = records.rejected_log_records(spark, odd).count()
     assert valid + rejected == total
+    by_reason = records.quarantine_reasons_daily(spark, odd).groupBy().sum("records").first()[0]
+    assert by_reason == rejected
