@@ -8,27 +8,20 @@ incident, and which records arrived too late or too early to count.
 
 from __future__ import annotations
 
-import sys
-
 from datetime import datetime, timezone
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.functions.levels import is_error, type_key
 from emberlog.operators import records as rec
 from emberlog.operators.prefix import ordered_totals
+from emberlog.operators.spacing import greedy_spaced
 from emberlog.operators.trailing import trailing_counts
 from emberlog.plans.trailing import THRESHOLD, WINDOW_SECONDS, topic_error_counts
 from emberlog.session import shared_dir, use_utc
 from emberlog.sources.tables import read_topic
 
-# The pandas steps below run on executors; ship them by value so workers do
-# not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SNAPSHOT_AS_OF = datetime(2026, 3, 9, 12, 0, 0, tzinfo=timezone.utc)
 
 
@@ -116,48 +109,21 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 COOLDOWN_SECONDS = 300
 
 
-def _cooldown_walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one segment's alert candidates in arrival order, keeping those outside a cooldown."""
-    pdf = pdf.sort_values(["__t", "kafka_partition", "kafka_offset"], kind="mergesort")
-    keep = []
-    last = None
-    quiet = COOLDOWN_SECONDS * 1_000_000
-    for t in pdf["__t"].to_numpy():
-        fire = last is None or t - last >= quiet
-        keep.append(fire)
-        if fire:
-            last = t
-    out = pdf[keep]
-    return out[["kafka_partition", "kafka_offset", "evaluated_at", "error_count"]]
-
-
 def alert_with_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing alerts with a five-minute quiet period after each alert that fires.
 
-    Alert candidates are split into segments wherever five quiet minutes pass
-    between two candidates; the first candidate of a segment always fires.
-    Inside a segment each decision depends on the previous one, so the walk
-    runs per segment with ``applyInPandas``.
+    An alert candidate fires when no earlier fired alert lies less than five
+    minutes before it; suppressed candidates start no cooldown.  The chain of
+    fired alerts is computed by :func:`emberlog.operators.spacing.greedy_spaced`
+    (ranks, jump table, pointer doubling), not walked in one task.
     """
     use_utc(spark)
     counts = topic_error_counts(read_topic(spark, data_dir))
     cands = counts.where(F.col("error_count") >= THRESHOLD)
-    # A candidate starts a segment when no earlier candidate lies within the
-    # cooldown before it (strictly): count candidates in (t - cooldown, t].
-    near = trailing_counts(
-        cands,
-        clock="evaluated_at",
-        event_time="evaluated_at",
-        hits={"__near": (F.lit(True), COOLDOWN_SECONDS - 1e-6)},
-        order=(F.col("kafka_partition"), F.col("kafka_offset")),
-    )
-    starts = near.withColumn("__start", (F.col("__near") == 1).cast("long")).drop("__near")
-    segs = _ordered(starts, {"__segment": F.col("__start")})
-    staged = segs.select("__segment", "kafka_partition", "kafka_offset", "evaluated_at", "error_count",
-                         F.unix_micros("evaluated_at").alias("__t"))
-    return staged.groupBy("__segment").applyInPandas(
-        _cooldown_walk, "kafka_partition int, kafka_offset bigint, evaluated_at timestamp, error_count bigint"
+    fired = greedy_spaced(
+        cands, time_col="evaluated_at", ties=("kafka_partition", "kafka_offset"), quiet_seconds=COOLDOWN_SECONDS
     )
+    return fired.select("kafka_partition", "kafka_offset", "evaluated_at", "error_count")
 
 
 INCIDENT_GAP_SECONDS = 300
