@@ -31,7 +31,7 @@ BUCKET = "__bucket"
 GROUP = "__group"
 # Rows per bucket: a bucket is sorted by one task (narrow rows, a few hundred
 # MB with spilling), and the number of buckets, hence the cut points sent to
-# the driver and the carry table, stays small even for trillions of rows.
+# the Spark driver and the carry table, stays small even for trillions of rows.
 DEFAULT_ROWS_PER_BUCKET = 8_000_000
 
 

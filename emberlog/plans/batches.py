@@ -77,7 +77,7 @@ def batch_offsets_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_log_issues(read_batch_offsets(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the offset-log audit, over a view named
+# Expected-result SQL (DuckDB dialect) for the offset-log audit, over a view named
 # batch_offsets.  Tests compare the job with it.
 BATCH_OFFSETS_CHECK_SQL = """
 WITH ranked AS (

@@ -66,7 +66,7 @@ def publish_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_logs(read_stored_logs(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the store jobs return, over views
+# Expected-result SQL (DuckDB dialect) stating what the store jobs return, over views
 # named after the tables.  Tests compare each job with its statement.
 RETENTION_KEPT_SQL = """
 SELECT log_level, log_type, message, "timestamp" FROM stored_logs

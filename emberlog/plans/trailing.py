@@ -276,7 +276,7 @@ def stored_table_trailing_alerts(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) for the stored-table alerts, over a view named
+# Expected-result SQL (DuckDB dialect) for the stored-table alerts, over a view named
 # stored_logs: a range self-join, fine for small tables and tests.
 STORED_TABLE_TRAILING_ALERTS_SQL = """
 WITH r AS (

@@ -1,4 +1,4 @@
-"""Plain-Python reference models used by the tests.
+"""Plain-Python models of the rules, used by the tests.
 
 They process records one at a time, exactly as the rules are worded, so the
 distributed Spark jobs can be checked against them on small inputs.

@@ -1,4 +1,4 @@
-"""Jobs with a reference SQL statement equal that statement run by DuckDB."""
+"""Jobs with an expected-result SQL statement equal that statement run by DuckDB."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def _duck(data_dir: str, sql: str):
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_job_equals_reference_sql(spark, data_root, job, sql, scale):
+def test_job_equals_expected_sql(spark, data_root, job, sql, scale):
     data_dir = os.path.join(data_root, scale)
     got = job(spark, data_dir).toPandas()
     want = _duck(data_dir, sql)
