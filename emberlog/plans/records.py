@@ -6,13 +6,14 @@ record's broker coordinates (``kafka_partition``, ``kafka_offset``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberlog.functions.levels import is_level_exact, is_level_ignore_case
+from emberlog.functions.levels import is_level_exact, is_level_ignore_case, type_key
 from emberlog.functions.payloads import STRICT_JSON, one_object
 from emberlog.operators import records as rec
+from emberlog.operators.trailing import trailing_counts
 from emberlog.session import use_utc
 from emberlog.sources.tables import read_topic
 
@@ -85,46 +86,37 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETRY_SECONDS = 60
-# Width of the time slices that split a group of identical payloads.
-_SLICE_SECONDS = 3600
 
 
 def redelivery_flags(topic: DataFrame, window_seconds: int = RETRY_SECONDS) -> DataFrame:
     """Flag producer retries: the same payload bytes seen shortly before, under another offset.
 
-    A record is a retry when the closest earlier record (in arrival order) with
-    byte-identical non-NULL value arrived at most ``window_seconds`` before it.
-    Identical payloads are compared within hour slices of broker time, so a
-    payload repeated across the whole topic is split over many tasks; a record
-    close to the start of a slice also looks back into the previous slice
-    through a copy of the records that end that slice.
+    A record is a retry when some earlier record in arrival order (broker
+    time, partition, offset) of the same topic has a byte-identical non-NULL
+    value and arrived at most ``window_seconds`` before it.  That is a
+    trailing count per payload: count the same-payload records of the last
+    ``window_seconds`` up to and including this one; two or more means retry.
+    Payloads are compared through their SHA-256 digest, so the shuffle carries
+    32 bytes per record instead of the payload, and the sweep's time buckets
+    split a payload repeated across the whole topic over many tasks.
     """
-    micros = F.unix_micros("kafka_time")
-    slice_us = _SLICE_SECONDS * 1_000_000
-    base = topic.select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_time", "value",
-        micros.alias("__t"), F.floor(micros / F.lit(slice_us)).alias("__slice"),
+    keyed = topic.where(F.col("value").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", "kafka_time",
+        F.sha2(F.col("value"), 256).alias("__digest"),
     )
-    keyed = base.where(F.col("value").isNotNull())
-    own = keyed.select("*", F.lit(True).alias("__own"))
-    # Records in the last window of a slice are also seen by the next slice.
-    lookback = keyed.where(
-        (F.col("__slice") + 1) * F.lit(slice_us) - F.col("__t") <= F.lit(window_seconds * 1_000_000)
-    ).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_time", "value", "__t",
-        (F.col("__slice") + 1).alias("__slice"), F.lit(False).alias("__own"),
+    counted = trailing_counts(
+        keyed,
+        clock="kafka_time",
+        event_time="kafka_time",
+        hits={"__same": (F.lit(True), window_seconds)},
+        order=(F.col("kafka_partition"), F.col("kafka_offset")),
+        group=("topic", "__digest"),
     )
-    both = own.unionByName(lookback)
-    w = Window.partitionBy("topic", "value", "__slice").orderBy("__t", "kafka_partition", "kafka_offset")
-    prev = F.lag("__t").over(w)
-    flagged = both.select(
-        "kafka_partition", "kafka_offset", "kafka_time", "__own",
-        F.coalesce(F.col("__t") - prev <= F.lit(window_seconds * 1_000_000), F.lit(False)).alias("is_retry"),
-    ).where("__own")
-    nulls = base.where(F.col("value").isNull()).select(
+    flagged = counted.select("kafka_partition", "kafka_offset", "kafka_time", (F.col("__same") >= 2).alias("is_retry"))
+    nulls = topic.where(F.col("value").isNull()).select(
         "kafka_partition", "kafka_offset", "kafka_time", F.lit(False).alias("is_retry")
     )
-    return flagged.drop("__own").unionByName(nulls)
+    return flagged.unionByName(nulls)
 
 
 def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +134,15 @@ def quarantine_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     rejected = rec.rejected_records(read_topic(spark, data_dir), keep=rec.COORDS + ("kafka_time",))
     return rejected.groupBy(F.to_date("kafka_time").alias("day"), "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+def log_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw log type spelling in the topic with its count and normalised key.
+
+    Shows producers that send ``Payment`` beside ``payment`` or pad the type,
+    which the per-type reports fold together.
+    """
+    use_utc(spark)
+    parsed = rec.parse_records(read_topic(spark, data_dir))
+    counts = parsed.groupBy("log_type").agg(F.count(F.lit(1)).alias("records"))
+    return counts.select("log_type", type_key(F.col("log_type")).alias("type_key"), "records")

@@ -11,7 +11,7 @@ from emberlog.plans import batches, files, records, reports, store, trailing, wi
 JOBS = [
     records.decode_payloads, records.parse_log_records, records.validate_log_records,
     records.rejected_log_records, records.level_variants, records.payload_key_census,
-    records.dedupe_redelivered_records, batches.batch_error_counts, batches.rejection_counts_per_batch,
+    records.dedupe_redelivered_records, records.log_type_variants, batches.batch_error_counts, batches.rejection_counts_per_batch,
     batches.batch_offsets_check, trailing.trailing_error_counts, trailing.trailing_counts_by_log_type,
     trailing.rule_table_alerts, trailing.stored_table_trailing_alerts, trailing.event_clock_alerts,
     windows.error_window_series, windows.alert_episodes, windows.alert_with_cooldown, windows.error_incidents,
