@@ -45,11 +45,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
-def read_batch_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text lines written per batch (``value`` plus ``batch_id``)."""
-    return spark.read.format("text").load(path)
-
-
 # ------------------------------------------------------- day-partitioned table
 
 DAY = "day"

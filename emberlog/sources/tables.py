@@ -21,13 +21,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.functions.payloads import decode_payload
-
-TOPIC_KEY = ("kafka_partition", "kafka_offset")
-# Arrival order: broker time, then partition and offset.
-ARRIVAL_ORDER = ("kafka_time", "kafka_partition", "kafka_offset")
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir`` (``<name>.parquet``)."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -58,14 +51,6 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("kafka_time", F.col("kafka_time").cast("timestamp"))
 
 
-def topic_payloads(topic: DataFrame) -> DataFrame:
-    """Topic rows with ``payload``: the value decoded as UTF-8 text."""
-    return topic.select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_time",
-        decode_payload(F.col("value")).alias("payload"),
-    )
-
-
 def read_batch_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "batch_offsets")
     return df.withColumn("committed_at", F.col("committed_at").cast("timestamp"))
