@@ -52,6 +52,7 @@ def trailing_counts(
     bounds: Sequence[float] | None = None,
     carried: DataFrame | None = None,
     materialize: bool = True,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Trailing hit counts for every arrival (and for extra probe instants).
 
@@ -89,37 +90,45 @@ def trailing_counts(
         expiry aggregation and the bucket totals read them instead of
         recomputing ``arrivals`` (for topics, re-parsing every payload).  Pass
         False when ``arrivals`` is already cached, as in a micro-batch.
+    keep:
+        Arrival columns to carry to the output (default: all).  Columns used
+        only by the hit predicates or the event time need not be kept, which
+        keeps the staged rows narrow.
     """
     names = list(hits)
     now = _micros(F.col(clock))
+    payload = list(keep) if keep is not None else list(arrivals.columns)
+    carry = payload + [g for g in group if g not in payload]
+    live = {
+        n: (
+            F.coalesce(pred, F.lit(False))
+            & F.col(event_time).isNotNull()
+            & (_micros(F.col(event_time)) + F.lit(_window_micros(win)) >= now)
+        )
+        for n, (pred, win) in hits.items()
+    }
     staged = arrivals.select(
-        "*",
+        *carry,
         now.alias("__t"),
-        *[
-            (
-                F.coalesce(pred, F.lit(False))
-                & F.col(event_time).isNotNull()
-                & (_micros(F.col(event_time)) + F.lit(_window_micros(win)) >= now)
-            ).alias(f"__h_{n}")
-            for n, (pred, win) in hits.items()
-        ],
+        *[live[n].alias(f"__h_{n}") for n in names],
+        *[(_micros(F.col(event_time)) + F.lit(_window_micros(win))).alias(f"__x_{n}")
+          for n, (_pred, win) in hits.items()],
     )
     if materialize:
         shared_dir(arrivals.sparkSession)
         staged = staged.checkpoint(eager=True)
-    payload = list(arrivals.columns)
     rows = staged.select(
-        *payload,
+        *carry,
         "__t",
         F.lit(0).alias("__ph"),
         F.lit(emit_arrivals).alias("__probe"),
         *[F.col(f"__h_{n}").cast("long").alias(f"__d_{n}") for n in names],
     )
     parts = [rows]
-    for n, (_pred, win) in hits.items():
+    for n in names:
         exp = (
             staged.where(F.col(f"__h_{n}"))
-            .groupBy(*group, (_micros(F.col(event_time)) + F.lit(_window_micros(win))).alias("__t"))
+            .groupBy(*group, F.col(f"__x_{n}").alias("__t"))
             .agg((-F.count(F.lit(1))).alias(f"__d_{n}"))
             .select(*group, "__t", F.lit(2).alias("__ph"), F.lit(False).alias("__probe"), f"__d_{n}")
         )
@@ -170,5 +179,5 @@ def trailing_counts(
         group=group,
         single_bucket=not bounds,
     )
-    keep = payload + [c for c in (probes.columns if probes is not None else []) if c not in payload]
-    return counted.where(F.col("__probe")).select(*keep, *names)
+    out = carry + [c for c in (probes.columns if probes is not None else []) if c not in carry]
+    return counted.where(F.col("__probe")).select(*out, *names)

@@ -35,6 +35,7 @@ def landing_error_counts(lines: DataFrame, window_seconds: int = WINDOW_SECONDS)
         event_time="timestamp",
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=(F.col("file_name"), F.col("line_no")),
+        keep=("file_name", "line_no", "arrived_at"),
     )
 
 

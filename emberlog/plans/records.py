@@ -111,6 +111,7 @@ def redelivery_flags(topic: DataFrame, window_seconds: int = RETRY_SECONDS) -> D
         hits={"__same": (F.lit(True), window_seconds)},
         order=(F.col("kafka_partition"), F.col("kafka_offset")),
         group=("topic", "__digest"),
+        keep=("kafka_partition", "kafka_offset", "kafka_time"),
     )
     flagged = counted.select("kafka_partition", "kafka_offset", "kafka_time", (F.col("__same") >= 2).alias("is_retry"))
     nulls = topic.where(F.col("value").isNull()).select(

@@ -47,6 +47,7 @@ def topic_error_counts(
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=arrival_ties(),
         bounds=bounds,
+        keep=("kafka_partition", "kafka_offset", "kafka_time"),
     )
     return counted.select(
         "kafka_partition", "kafka_offset", F.col("kafka_time").alias("evaluated_at"), "error_count"
@@ -113,6 +114,7 @@ def event_clock_counts(topic: DataFrame, window_seconds: int = WINDOW_SECONDS) -
         event_time="timestamp",
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=(F.col("kafka_time"), *arrival_ties()),
+        keep=("kafka_partition", "kafka_offset", "kafka_time", "timestamp"),
     )
     return counted.select(
         "kafka_partition", "kafka_offset", F.col("timestamp").alias("evaluated_at"), "error_count"
@@ -141,6 +143,7 @@ def counts_by_log_type(topic: DataFrame, window_seconds: int = WINDOW_SECONDS) -
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=arrival_ties(),
         group=("type_key",),
+        keep=("kafka_partition", "kafka_offset", "kafka_time"),
     )
     return counted.select(
         "kafka_partition", "kafka_offset", "type_key", F.col("kafka_time").alias("evaluated_at"), "error_count"
@@ -177,6 +180,7 @@ def pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time="timestamp",
         hits={"match_count": (hit, WINDOW_SECONDS)},
         order=arrival_ties(),
+        keep=("kafka_partition", "kafka_offset", "kafka_time"),
     )
     return counted.where(threshold("match_count")).select(
         "kafka_partition", "kafka_offset", F.col("kafka_time").alias("evaluated_at"), "match_count"
@@ -227,6 +231,7 @@ def evaluate_rules(topic: DataFrame, rules_df: DataFrame) -> DataFrame:
         event_time="timestamp",
         hits=hits,
         order=arrival_ties(),
+        keep=("kafka_partition", "kafka_offset", "kafka_time"),
     )
     fired = []
     for r in rules:

@@ -71,6 +71,7 @@ def error_window_series(spark: SparkSession, data_dir: str) -> DataFrame:
         order=(F.col("kafka_partition"), F.col("kafka_offset")),
         probes=minute_instants(topic),
         emit_arrivals=False,
+        keep=("kafka_partition", "kafka_offset", "kafka_time"),
     )
     return series.select(
         F.col("kafka_time").alias("at"), "error_count", (F.col("error_count") >= THRESHOLD).alias("alert")

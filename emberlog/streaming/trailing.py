@@ -90,6 +90,7 @@ def start_trailing_alerts(
                 bounds=bounds,
                 carried=carried,
                 materialize=False,
+                keep=("kafka_partition", "kafka_offset", "kafka_time"),
             ).select(*COORDS, F.col("kafka_time").alias("evaluated_at"), "error_count").persist()
             write_batch(counts, f"{out}/counts", batch_id)
             alerts = counts.where(F.col("error_count") >= threshold).withColumn(
