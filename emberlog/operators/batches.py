@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlog.operators.prefix import BUCKET, bucket_bounds, running_totals, with_bucket
+from emberlog.session import shared_dir
+
 # Offsets per join block: a record is compared with the ranges of its block only.
 OFFSET_BLOCK = 256
 PLAN_KEY = ("batch_id", "topic", "kafka_partition")
@@ -71,17 +74,31 @@ def offset_log_issues(offsets: DataFrame) -> DataFrame:
     Per (batch, topic, partition) the earliest commit is the entry; later
     commits are ``rerun``.  Per (topic, partition), each entry is compared with
     the entry of the next smaller batch id: a later start is a ``gap``, an
-    earlier one an ``overlap``; the first batch must start at offset 0.  The
-    log holds one row per partition per micro-batch, so per-partition ordering
-    stays small next to the data it describes.
+    earlier one an ``overlap``; the first batch must start at offset 0.
+
+    The predecessor is found without ordering a whole partition's log in one
+    task: entries are numbered within their partition by a bucketed running
+    count, and each entry meets the one numbered just before it through an
+    equi-join on (topic, partition, number).
     """
     by_commit = Window.partitionBy(*PLAN_KEY).orderBy("committed_at", "start_offset", "end_offset")
     ranked = offsets.withColumn("__n", F.row_number().over(by_commit))
     reruns = ranked.where("__n > 1").select(*PLAN_KEY, F.lit("rerun").alias("issue"))
-    entries = ranked.where("__n = 1")
-    along = Window.partitionBy("topic", "kafka_partition").orderBy("batch_id")
-    prev_end = F.lag("end_offset").over(along)
-    checked = entries.select(
+    entries = ranked.where("__n = 1").select(*PLAN_KEY, "start_offset", "end_offset")
+    numbered = partition_ranks(entries)
+    prev = numbered.select(
+        F.col("topic").alias("__pt"), F.col("kafka_partition").alias("__pp"),
+        (F.col("__pos") + 1).alias("__next"), F.col("end_offset").alias("prev_end"),
+    )
+    paired = numbered.join(
+        prev,
+        (numbered["topic"] == prev["__pt"])
+        & (numbered["kafka_partition"] == prev["__pp"])
+        & (numbered["__pos"] == prev["__next"]),
+        "left",
+    )
+    prev_end = F.col("prev_end")
+    checked = paired.select(
         *PLAN_KEY,
         F.when(prev_end.isNull() & (F.col("start_offset") > 0), F.lit("gap"))
         .when(F.col("start_offset") > prev_end, F.lit("gap"))
@@ -89,3 +106,24 @@ def offset_log_issues(offsets: DataFrame) -> DataFrame:
         .alias("issue"),
     )
     return reruns.unionByName(checked.where(F.col("issue").isNotNull()))
+
+
+def partition_ranks(entries: DataFrame) -> DataFrame:
+    """Number the entries of each (topic, partition) from 1 in batch order, as ``__pos``.
+
+    The count runs over buckets of batch ids cut at quantiles (see
+    :func:`emberlog.operators.prefix.running_totals`), so one busy partition
+    is spread over many tasks.
+    """
+    shared_dir(entries.sparkSession)
+    fixed = entries.checkpoint(eager=True)
+    bounds = bucket_bounds(fixed, F.col("batch_id"))
+    keyed = with_bucket(fixed, "batch_id", bounds)
+    out = running_totals(
+        keyed,
+        order=[F.col("batch_id")],
+        sums={"__pos": F.lit(1)},
+        group=("topic", "kafka_partition"),
+        single_bucket=not bounds,
+    )
+    return out.drop(BUCKET)
