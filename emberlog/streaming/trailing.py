@@ -51,10 +51,10 @@ def start_trailing_alerts(
 
     Outputs, each one folder per micro-batch under ``out_dir``:
 
-    * ``counts``     - kafka_partition, kafka_offset, evaluated_at, error_count;
-    * ``alerts``     - the same plus ``alert_message`` where the count meets the threshold;
+    * ``counts``      - kafka_partition, kafka_offset, evaluated_at, error_count
+      (alert rows are the counts at or above the threshold, see :func:`read_alerts`);
     * ``alert_lines`` - the alert messages as text lines;
-    * ``quarantine`` - rejected records with payload and reason.
+    * ``quarantine``  - rejected records with payload and reason.
     """
     text = raw.select(*COORDS, "kafka_time", decode_payload(F.col("value")).alias("payload"))
     state_dir = _state_dir(checkpoint)
@@ -93,11 +93,10 @@ def start_trailing_alerts(
                 keep=("kafka_partition", "kafka_offset", "kafka_time"),
             ).select(*COORDS, F.col("kafka_time").alias("evaluated_at"), "error_count").persist()
             write_batch(counts, f"{out}/counts", batch_id)
-            alerts = counts.where(F.col("error_count") >= threshold).withColumn(
-                "alert_message", trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), window_seconds)
+            lines = counts.where(F.col("error_count") >= threshold).select(
+                trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), window_seconds).alias("value")
             )
-            write_batch(alerts, f"{out}/alerts", batch_id)
-            write_batch(alerts.select(F.col("alert_message").alias("value")), f"{out}/alert_lines", batch_id, "text")
+            write_batch(lines, f"{out}/alert_lines", batch_id, "text")
             # Window state for the next batch: errors that can still count
             # for a record arriving at or after this batch's last arrival.
             fresh = valid.where(is_error(F.col("log_level"))).select(
@@ -119,3 +118,26 @@ def start_trailing_alerts(
         .trigger(**(trigger or {"availableNow": True}))
     )
     return writer.start()
+
+
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("evaluated_at", T.TimestampType()),
+    T.StructField("error_count", T.LongType()),
+])
+
+
+def read_counts(spark, out_dir: str) -> DataFrame:
+    """Every trailing count the stream wrote, across all runs."""
+    return spark.read.schema(
+        T.StructType(list(COUNTS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+    ).parquet(out_dir.rstrip("/") + "/counts").drop("batch_id")
+
+
+def read_alerts(spark, out_dir: str, *, threshold: int = 10, window_seconds: int = 300) -> DataFrame:
+    """Alert rows of the stream: counts at or above ``threshold`` with their alert line."""
+    counts = read_counts(spark, out_dir)
+    return counts.where(F.col("error_count") >= threshold).withColumn(
+        "alert_message", trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), window_seconds)
+    )
