@@ -45,3 +45,35 @@ def test_sweep_equals_sequential_rule(spark, records, buckets):
         order=(F.col("p"), F.col("o")), bounds=bounds,
     )
     assert {(r.p, r.o): r.n for r in got.collect()} == want
+
+
+def test_grouped_sweep_with_many_buckets(spark):
+    """Per-group counts, NULL as its own group, across many buckets; records are made up."""
+    import random
+
+    rng = random.Random(3)
+    rows, now = [], T0
+    for i in range(600):
+        now = now + timedelta(seconds=rng.choice([0, 1, 7, 40, 150]))
+        group = rng.choice(["a", "b", None, "hot", "hot", "hot"])
+        level = rng.choice(["ERROR", "error", "INFO"])
+        lag = rng.choice([0, 2, 250, 400, -90])
+        rows.append((i % 4, i, now, now - timedelta(seconds=lag), level, group))
+    df = spark.createDataFrame(
+        rows, "p int, o long, kafka_time timestamp, timestamp timestamp, log_level string, g string"
+    )
+    bounds = bucket_bounds(df, F.unix_micros("kafka_time"), min_buckets=9)
+    assert len(bounds) >= 6
+    got = trailing_counts(
+        df, clock="kafka_time", event_time="timestamp",
+        hits={"n": (is_error(F.col("log_level")), 300)},
+        order=(F.col("p"), F.col("o")), group=("g",), bounds=bounds,
+        keep=("p", "o"),
+    )
+    want = {}
+    for g in {r[5] for r in rows}:
+        part = sorted((r for r in rows if r[5] == g), key=lambda r: (r[2], r[0], r[1]))
+        model_rows = [{"kafka_time": r[2], "timestamp": r[3], "log_level": r[4]} for r in part]
+        for r, c in zip(part, trailing(model_rows)):
+            want[(r[0], r[1])] = (g, c)
+    assert {(r.p, r.o): (r.g, r.n) for r in got.collect()} == want
