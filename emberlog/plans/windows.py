@@ -48,14 +48,18 @@ def error_count_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_instants(topic: DataFrame) -> DataFrame:
     """Every whole UTC minute from the topic's first to its last broker minute.
 
-    The span is one aggregate row; its minutes are generated on an executor,
-    one row per minute of the span (a few tens of thousands per month).
+    The span's two ends are one aggregate row; the minutes themselves are
+    generated in parallel with ``spark.range``, one row per minute.
     """
+    spark = topic.sparkSession
     span = topic.agg(
-        F.date_trunc("minute", F.min("kafka_time")).alias("lo"),
-        F.date_trunc("minute", F.max("kafka_time")).alias("hi"),
-    )
-    return span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("kafka_time"))
+        F.unix_seconds(F.date_trunc("minute", F.min("kafka_time"))).alias("lo"),
+        F.unix_seconds(F.date_trunc("minute", F.max("kafka_time"))).alias("hi"),
+    ).first()
+    if span["lo"] is None:
+        return spark.createDataFrame([], "kafka_time timestamp")
+    minutes = (span["hi"] - span["lo"]) // 60 + 1
+    return spark.range(minutes).select(F.timestamp_seconds(F.lit(span["lo"]) + F.col("id") * 60).alias("kafka_time"))
 
 
 def error_window_series(spark: SparkSession, data_dir: str) -> DataFrame:
