@@ -41,3 +41,17 @@ def retention_purge_day_partitions(spark: SparkSession, data_dir: str) -> DataFr
     table = _fresh_store(spark, data_dir, "retention_days")
     purge_day_store(spark, table, RETENTION_AS_OF, RETENTION_DAYS)
     return day_row_counts(spark, table)
+
+
+# Expected-result SQL (DuckDB dialect) for the purge jobs, over a view named
+# stored_logs.  Tests compare each job with its statement.
+RETENTION_PURGE_SQL = """
+SELECT log_level, log_type, message, "timestamp" FROM stored_logs
+WHERE "timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2026-03-01 12:00:00+00' - INTERVAL 1 DAY
+"""
+
+RETENTION_PURGE_DAY_PARTITIONS_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS row_count FROM stored_logs
+WHERE "timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2026-03-01 12:00:00+00' - INTERVAL 1 DAY
+GROUP BY 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import collections
 import math
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pandas as pd
 
@@ -23,6 +23,8 @@ def norm(x):
         if x.tzinfo is not None:
             x = x.astimezone(timezone.utc).replace(tzinfo=None)
         return x
+    if isinstance(x, date):
+        return datetime(x.year, x.month, x.day)
     if hasattr(x, "item"):
         return x.item()
     return x

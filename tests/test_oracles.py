@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from emberlog.plans import batches, store, trailing
+from emberlog.plans import batches, retention, store, trailing
 
 from helpers import bag
 
@@ -18,6 +18,8 @@ CASES = [
     (store.store_duplicate_rows, store.STORE_DUPLICATE_ROWS_SQL),
     (trailing.stored_table_trailing_alerts, trailing.STORED_TABLE_TRAILING_ALERTS_SQL),
     (batches.batch_offsets_check, batches.BATCH_OFFSETS_CHECK_SQL),
+    (retention.retention_purge, retention.RETENTION_PURGE_SQL),
+    (retention.retention_purge_day_partitions, retention.RETENTION_PURGE_DAY_PARTITIONS_SQL),
 ]
 
 
