@@ -17,7 +17,7 @@ records inside a batch are ordered by (broker time, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -46,9 +46,17 @@ def start_trailing_alerts(
     threshold: int = 10,
     trigger: dict | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    by: dict[str, Column] | None = None,
+    hit: Column | None = None,
 ) -> StreamingQuery:
     """Evaluate the trailing error count after every arriving record of a topic stream.
 
+    ``by`` optionally keeps separate counts per key, as ``name -> string
+    Column`` over the valid record (for example the normalised log type); a
+    record is then evaluated against the hits of its own key only.  ``hit``
+    replaces the error test (for example a message pattern); it defaults to
+    "upper-cased level equals ERROR".
+
     Outputs, each one folder per micro-batch under ``out_dir``:
 
     * ``counts``      - kafka_partition, kafka_offset, evaluated_at, error_count
@@ -57,6 +65,11 @@ def start_trailing_alerts(
     * ``quarantine``  - rejected records with payload and reason.
     """
     text = raw.select(*COORDS, "kafka_time", decode_payload(F.col("value")).alias("payload"))
+    keys = dict(by or {})
+    group = tuple(keys)
+    state_schema = T.StructType(
+        [T.StructField(k, T.StringType()) for k in group] + list(STATE_SCHEMA.fields)
+    )
     state_dir = _state_dir(checkpoint)
     out = out_dir.rstrip("/")
     window_us = int(window_seconds) * 1_000_000
@@ -69,11 +82,15 @@ def start_trailing_alerts(
                 checked.where(~F.col("valid")).select(*COORDS, "payload", F.col("reject_reason").alias("reason")),
                 f"{out}/quarantine", batch_id,
             )
-            valid = checked.where("valid").select(*COORDS, "kafka_time", "timestamp", "log_level")
+            valid = checked.where("valid").select(
+                *COORDS, "kafka_time", "timestamp", "log_level", "log_type", "message",
+                *[expr.cast("string").alias(k) for k, expr in keys.items()],
+            )
+            valid = valid.withColumn("__hit", hit if hit is not None else is_error(F.col("log_level")))
             if batch_id > 0:
-                carried = spark.read.schema(STATE_SCHEMA).parquet(batch_folder(state_dir, batch_id - 1))
+                carried = spark.read.schema(state_schema).parquet(batch_folder(state_dir, batch_id - 1))
             else:
-                carried = spark.createDataFrame([], STATE_SCHEMA)
+                carried = spark.createDataFrame([], state_schema)
             carried = carried.persist()
             stats = valid.agg(F.count(F.lit(1)), F.max(F.unix_micros("kafka_time"))).first()
             size, last = stats[0], stats[1]
@@ -85,13 +102,14 @@ def start_trailing_alerts(
                 valid,
                 clock="kafka_time",
                 event_time="timestamp",
-                hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
+                hits={"error_count": (F.col("__hit"), window_seconds)},
                 order=(F.col("kafka_partition"), F.col("kafka_offset")),
+                group=group,
                 bounds=bounds,
                 carried=carried,
                 materialize=False,
                 keep=("kafka_partition", "kafka_offset", "kafka_time"),
-            ).select(*COORDS, F.col("kafka_time").alias("evaluated_at"), "error_count").persist()
+            ).select(*COORDS, *group, F.col("kafka_time").alias("evaluated_at"), "error_count").persist()
             write_batch(counts, f"{out}/counts", batch_id)
             lines = counts.where(F.col("error_count") >= threshold).select(
                 trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), window_seconds).alias("value")
@@ -99,13 +117,14 @@ def start_trailing_alerts(
             write_batch(lines, f"{out}/alert_lines", batch_id, "text")
             # Window state for the next batch: errors that can still count
             # for a record arriving at or after this batch's last arrival.
-            fresh = valid.where(is_error(F.col("log_level"))).select(
-                (F.unix_micros("timestamp") + F.lit(window_us)).alias("expire_us"), F.lit(1).cast("long").alias("hits")
+            fresh = valid.where(F.coalesce(F.col("__hit"), F.lit(False))).select(
+                *group,
+                (F.unix_micros("timestamp") + F.lit(window_us)).alias("expire_us"), F.lit(1).cast("long").alias("hits"),
             )
             live = carried.unionByName(fresh)
             if last is not None:
                 live = live.where(F.col("expire_us") >= F.lit(last))
-            state = live.groupBy("expire_us").agg(F.sum("hits").cast("long").alias("hits"))
+            state = live.groupBy(*group, "expire_us").agg(F.sum("hits").cast("long").alias("hits"))
             write_batch(state.coalesce(1), state_dir, batch_id)
             counts.unpersist()
             carried.unpersist()
