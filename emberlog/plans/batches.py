@@ -47,7 +47,12 @@ def batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-batch status line for every micro-batch."""
+    """The per-batch status line for every micro-batch.
+
+    Recomputed from the offset log; the streaming job
+    (:func:`emberlog.streaming.batch_alerts.start_batch_alerts`) prints each
+    line to the job log as its micro-batch completes.
+    """
     use_utc(spark)
     counts = batch_counts(read_topic(spark, data_dir), read_batch_offsets(spark, data_dir))
     return counts.select("batch_id", batch_status_line(F.col("batch_id"), F.col("error_count")).alias("status_line"))

@@ -37,7 +37,11 @@ def validate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that fail strict validation, with payload and reason, set aside instead of failing."""
+    """Records that fail strict validation, with payload and reason, set aside instead of failing.
+
+    The streaming jobs write these rows with their coordinates to a quarantine
+    folder per micro-batch (:func:`emberlog.streaming.ingest.start_quarantine_ingest`).
+    """
     use_utc(spark)
     return rec.rejected_records(read_topic(spark, data_dir))
 
