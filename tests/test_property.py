@@ -77,3 +77,31 @@ def test_grouped_sweep_with_many_buckets(spark):
         for r, c in zip(part, trailing(model_rows)):
             want[(r[0], r[1])] = (g, c)
     assert {(r.p, r.o): (r.g, r.n) for r in got.collect()} == want
+
+
+def test_several_counts_in_one_pass_across_buckets(spark):
+    """Two rules with different windows, evaluated together; records are made up."""
+    import random
+
+    rng = random.Random(11)
+    rows, now = [], T0
+    for i in range(500):
+        now = now + timedelta(seconds=rng.choice([0, 2, 20, 90, 200]))
+        msg = rng.choice(["order declined", "timed out", "ok", None])
+        rows.append((i % 3, i, now, now - timedelta(seconds=rng.choice([0, 30, 700])), rng.choice(["ERROR", "INFO"]), msg))
+    df = spark.createDataFrame(
+        rows, "p int, o long, kafka_time timestamp, timestamp timestamp, log_level string, message string"
+    )
+    bounds = bucket_bounds(df, F.unix_micros("kafka_time"), min_buckets=7)
+    hits = {
+        "errors": (is_error(F.col("log_level")), 300),
+        "declines": (F.col("message").rlike("declined"), 600),
+    }
+    got = trailing_counts(df, clock="kafka_time", event_time="timestamp", hits=hits,
+                          order=(F.col("p"), F.col("o")), bounds=bounds, keep=("p", "o"))
+    ordered = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    model_rows = [{"kafka_time": r[2], "timestamp": r[3], "log_level": r[4], "message": r[5]} for r in ordered]
+    errors = trailing(model_rows)
+    declines = trailing(model_rows, window=600, hit=lambda r: r["message"] is not None and "declined" in r["message"])
+    want = {(r[0], r[1]): (e, d) for r, e, d in zip(ordered, errors, declines)}
+    assert {(r.p, r.o): (r.errors, r.declines) for r in got.collect()} == want
