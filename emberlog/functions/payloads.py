@@ -85,18 +85,33 @@ def lenient_wire_time(text: Column) -> Column:
     )
 
 
-def one_object(text: Column, schema: T.DataType = WIRE_SCHEMA, options: dict | None = None) -> Column:
-    """Parse ``text`` as exactly one JSON object, else NULL.
+def parse_wrapped(text: Column, schema: T.DataType = WIRE_SCHEMA, options: dict | None = None) -> Column:
+    """Parse ``text`` inside a wrapper, ``[{"v": <text>}]``.
 
     Spark's JSON reader stops after the first value and ignores what follows
-    it, so ``{...} tail`` would parse.  Parsing the text inside a wrapper,
-    ``[{"v": <text>}]``, makes trailing content a syntax error of the wrapper;
-    empty text, ``null`` and non-object values give NULL.
+    it, so ``{...} tail`` would parse.  Inside the wrapper, trailing content is
+    a syntax error of the wrapper.  Pair with :func:`only_object`.
     """
     wrapped = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
     holder = T.ArrayType(T.StructType([T.StructField("v", schema)]))
-    arr = F.from_json(wrapped, holder, options or PERMISSIVE_JSON)
-    return F.when(F.size(arr) == 1, arr[0]["v"])
+    return F.from_json(wrapped, holder, options or PERMISSIVE_JSON)
+
+
+def only_object(parsed: Column) -> Column:
+    """The single parsed object of :func:`parse_wrapped`; NULL for empty text, ``null`` or non-objects."""
+    return F.when(F.size(parsed) == 1, parsed[0]["v"])
+
+
+def with_one_object(
+    df: DataFrame, text: Column, name: str, schema: T.DataType, options: dict, carry: tuple[str, ...]
+) -> DataFrame:
+    """Add column ``name``: ``text`` parsed as exactly one JSON object (else NULL).
+
+    The parse gets its own projection, so the size test and the field access
+    read one parsed value instead of repeating the parse.
+    """
+    staged = df.select(*carry, parse_wrapped(text, schema, options).alias("__parsed"))
+    return staged.select(*carry, only_object(F.col("__parsed")).alias(name))
 
 
 def _fields_once(staged: DataFrame, carry: tuple[str, ...], fields: list[Column]) -> DataFrame:
@@ -116,8 +131,7 @@ def parse_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...] =
     becomes its compact JSON text; malformed text yields an all-NULL row, which
     is kept.  ``keep`` columns are carried in front of the four log columns.
     """
-    w = one_object(F.col(text_col), WIRE_SCHEMA, PERMISSIVE_JSON)
-    staged = df.select(*keep, w.alias("__w"))
+    staged = with_one_object(df, F.col(text_col), "__w", WIRE_SCHEMA, PERMISSIVE_JSON, keep)
     return _fields_once(staged, keep, [
         F.col("__w.log_level").alias("log_level"),
         F.col("__w.log_type").alias("log_type"),
@@ -134,8 +148,8 @@ def validate_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...
     (NULL when valid).  The payload is kept so that rejected rows can be set
     aside with it.
     """
-    s = one_object(F.col(text_col), WIRE_SCHEMA, STRICT_JSON)
-    staged = df.select(*keep, F.col(text_col).alias("payload"), s.alias("__s"))
+    with_text = df.select(*keep, F.col(text_col).alias("payload"))
+    staged = with_one_object(with_text, F.col("payload"), "__s", WIRE_SCHEMA, STRICT_JSON, keep + ("payload",))
     ts_text = F.col("__s.timestamp")
     ts = lenient_wire_time(ts_text)
     reason = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberlog.functions.levels import is_level_exact, is_level_ignore_case, type_key
-from emberlog.functions.payloads import STRICT_JSON, one_object
+from emberlog.functions.payloads import STRICT_JSON, with_one_object
 from emberlog.operators import records as rec
 from emberlog.operators.trailing import trailing_counts
 from emberlog.session import use_utc
@@ -74,8 +74,8 @@ def level_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_census(topic: DataFrame) -> DataFrame:
     """Top-level keys of strict JSON-object payloads, with how often each holds null."""
     payloads = rec.decode_payloads(topic, keep=())
-    as_map = one_object(F.col("payload"), T.MapType(T.StringType(), T.StringType()), STRICT_JSON)
-    objects = payloads.select(as_map.alias("m")).where(F.col("m").isNotNull())
+    as_map = with_one_object(payloads, F.col("payload"), "m", T.MapType(T.StringType(), T.StringType()), STRICT_JSON, ())
+    objects = as_map.where(F.col("m").isNotNull())
     pairs = objects.select(F.explode("m").alias("key_name", "v"))
     return pairs.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("records"),
