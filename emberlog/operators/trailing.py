@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlog.operators.prefix import bucket_bounds, running_totals, with_bucket
+from emberlog.operators.prefix import DEFAULT_ROWS_PER_BUCKET, bucket_bounds, running_totals, with_bucket
 from emberlog.session import shared_dir
 
 _MICROS = 1_000_000
@@ -53,6 +53,7 @@ def trailing_counts(
     carried: DataFrame | None = None,
     materialize: bool = True,
     keep: Sequence[str] | None = None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Trailing hit counts for every arrival (and for extra probe instants).
 
@@ -94,6 +95,10 @@ def trailing_counts(
         Arrival columns to carry to the output (default: all).  Columns used
         only by the hit predicates or the event time need not be kept, which
         keeps the staged rows narrow.
+    rows_per_bucket:
+        Target rows per bucket when ``bounds`` are computed here; lower it when
+        the carried columns are wide (long message texts), so one task's sort
+        stays within memory.
     """
     names = list(hits)
     now = _micros(F.col(clock))
@@ -170,7 +175,7 @@ def trailing_counts(
         events = events.unionByName(p, allowMissingColumns=True)
     events = events.fillna(0, subset=[f"__d_{n}" for n in names])
     if bounds is None:
-        bounds = bucket_bounds(staged, F.col("__t"))
+        bounds = bucket_bounds(staged, F.col("__t"), rows_per_bucket=rows_per_bucket)
     events = with_bucket(events, "__t", bounds)
     counted = running_totals(
         events,

@@ -255,6 +255,11 @@ def rule_table_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_rules(read_topic(spark, data_dir), read_alert_rules(spark, data_dir))
 
 
+# The stored-table sweep carries and sorts whole rows (messages up to a few
+# KB), so its buckets hold fewer rows than the narrow topic sweeps.
+STORE_ROWS_PER_BUCKET = 1_000_000
+
+
 def store_error_counts(stored: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Trailing error counts over a stored log table, ordered by its own timestamp.
 
@@ -269,6 +274,7 @@ def store_error_counts(stored: DataFrame, window_seconds: int = WINDOW_SECONDS)
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=(F.col("log_level").asc_nulls_first(), F.col("log_type").asc_nulls_first(),
                F.col("message").asc_nulls_first()),
+        rows_per_bucket=STORE_ROWS_PER_BUCKET,
     )
 
 
