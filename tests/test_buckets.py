@@ -17,8 +17,8 @@ from model import is_error, trailing as model_trailing, validate
 
 @pytest.fixture
 def small_buckets(monkeypatch):
-    monkeypatch.setattr(prefix.bucket_bounds, "__kwdefaults__", {"rows_per_bucket": 250, "min_buckets": 1})
-    monkeypatch.setattr(prefix.ordered_totals, "__kwdefaults__", {"ties": (), "rows_per_bucket": 250})
+    for fn in (prefix.bucket_bounds, prefix.ordered_totals, sweep.trailing_counts):
+        monkeypatch.setattr(fn, "__kwdefaults__", {**fn.__kwdefaults__, "rows_per_bucket": 250})
     cuts = []
     real = prefix.with_bucket
 
