@@ -48,3 +48,17 @@ def test_offset_log_issues(spark):
     )
     got = sorted(tuple(r) for r in offset_log_issues(df).collect())
     assert got == [(0, "t", 1, "gap"), (1, "t", 0, "rerun"), (2, "t", 0, "gap"), (3, "t", 0, "overlap")]
+
+
+def test_batch_plan_keeps_the_first_commit(spark):
+    t0 = datetime(2026, 1, 1)
+    rows = [
+        (5, "t", 0, 100, 120, t0 + timedelta(minutes=4)),
+        (5, "t", 0, 100, 130, t0),  # the first commit wins even if logged with other offsets later
+        (6, "t", 0, 130, 150, t0 + timedelta(minutes=5)),
+    ]
+    df = spark.createDataFrame(
+        rows, "batch_id long, topic string, kafka_partition int, start_offset long, end_offset long, committed_at timestamp"
+    )
+    got = sorted((r.batch_id, r.start_offset, r.end_offset) for r in batch_plan(df).collect())
+    assert got == [(5, 100, 130), (6, 130, 150)]

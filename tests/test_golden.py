@@ -107,3 +107,22 @@ def test_retention_boundary_and_idempotent_purge(spark):
     assert days == {datetime(2024, 1, 29).date(), datetime(2024, 1, 31).date(), None}
     purge_day_store(spark, table, as_of, 1)
     assert sorted(r.message for r in read_day_store(spark, table).collect()) == first
+
+
+def test_purge_at_midnight_and_emptied_boundary_day(spark):
+    rows = [
+        ("INFO", "t", "day before", utc(2024, 1, 28, 23, 0, 0)),
+        ("INFO", "t", "boundary early", utc(2024, 1, 29, 6, 0, 0)),
+        ("INFO", "t", "next day", utc(2024, 1, 30, 1, 0, 0)),
+    ]
+    df = spark.createDataFrame(rows, "log_level string, log_type string, message string, timestamp timestamp")
+    database = f"golden_{uuid.uuid4().hex[:8]}"
+    create_database(spark, database, run_dir(spark, "golden-midnight"))
+    table = f"{database}.logs"
+    load_day_store(spark, df, table)
+    purge_day_store(spark, table, utc(2024, 1, 30, 0, 0, 0), 1)   # cutoff exactly at midnight
+    assert sorted(r.message for r in read_day_store(spark, table).collect()) == ["boundary early", "next day"]
+    purge_day_store(spark, table, utc(2024, 1, 30, 12, 0, 0), 1)  # boundary day loses every row
+    assert [r.message for r in read_day_store(spark, table).collect()] == ["next day"]
+    counts = {r.day: r.row_count for r in day_row_counts(spark, table).collect()}
+    assert counts == {datetime(2024, 1, 30).date(): 1}
