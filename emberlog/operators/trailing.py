@@ -39,6 +39,34 @@ def _window_micros(window_seconds: float) -> int:
     return int(round(float(window_seconds) * _MICROS))
 
 
+def _expiries(staged: DataFrame, names: list[str], group: Sequence[str]) -> DataFrame:
+    """One row per (group, count, expiry instant) with minus the number of hits expiring there.
+
+    All counts are handled in one pass: each live hit becomes a (count index,
+    instant) pair, and one grouped count (combined map-side) turns a burst of
+    hits sharing an instant into a single row.
+    """
+    pairs = F.filter(
+        F.array(*[
+            F.when(F.col(f"__h_{n}"), F.struct(F.lit(i).alias("k"), F.col(f"__x_{n}").alias("x")))
+            for i, n in enumerate(names)
+        ]),
+        lambda e: e.isNotNull(),
+    )
+    exploded = staged.select(*group, F.explode(pairs).alias("__e"))
+    counted = exploded.groupBy(*group, F.col("__e.k").alias("__k"), F.col("__e.x").alias("__t")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    return counted.select(
+        *group,
+        "__t",
+        F.lit(2).alias("__ph"),
+        F.lit(False).alias("__probe"),
+        *[F.when(F.col("__k") == i, -F.col("__n")).otherwise(F.lit(0)).cast("long").alias(f"__d_{n}")
+          for i, n in enumerate(names)],
+    )
+
+
 def trailing_counts(
     arrivals: DataFrame,
     *,
@@ -129,15 +157,7 @@ def trailing_counts(
         F.lit(emit_arrivals).alias("__probe"),
         *[F.col(f"__h_{n}").cast("long").alias(f"__d_{n}") for n in names],
     )
-    parts = [rows]
-    for n in names:
-        exp = (
-            staged.where(F.col(f"__h_{n}"))
-            .groupBy(*group, F.col(f"__x_{n}").alias("__t"))
-            .agg((-F.count(F.lit(1))).alias(f"__d_{n}"))
-            .select(*group, "__t", F.lit(2).alias("__ph"), F.lit(False).alias("__probe"), f"__d_{n}")
-        )
-        parts.append(exp)
+    parts = [rows, _expiries(staged, names, group)]
     if probes is not None:
         parts.append(
             probes.select(
