@@ -59,8 +59,9 @@ def start_trailing_alerts(
 
     Outputs, each one folder per micro-batch under ``out_dir``:
 
-    * ``counts``      - kafka_partition, kafka_offset, evaluated_at, error_count
-      (alert rows are the counts at or above the threshold, see :func:`read_alerts`);
+    * ``counts``      - kafka_partition, kafka_offset, the ``by`` keys, evaluated_at,
+      error_count (alert rows are the counts at or above the threshold, see
+      :func:`read_alerts`, which reads unkeyed counts);
     * ``alert_lines`` - the alert messages as text lines;
     * ``quarantine``  - rejected records with payload and reason.
     """
