@@ -92,8 +92,8 @@ def drop_repeated_runs(docs: DataFrame, *, min_words: int = 50, id_col: str = "d
     """``docs`` without the later copies of line runs of at least ``min_words`` words.
 
     The first copy by key (then by text, for rows that share a key) stays.
-    Adds ``deleted_lines``, how many lines went; all other columns are kept, and
-    no row is dropped, so a later copy of a whole text becomes an empty one.
+    Adds ``deleted_lines`` (or replaces it), how many lines went; all other columns
+    are kept, and no row is dropped, so a later copy of a whole text becomes an empty one.
     Lines are equal if every character is; lines without words are never
     deleted and do not part a run.  Null texts stay null.  Rows equal in key and
     text count as one document and are edited alike.
@@ -108,6 +108,6 @@ def drop_repeated_runs(docs: DataFrame, *, min_words: int = 50, id_col: str = "d
     between = F.transform(F.sequence(F.lit(1), F.size("__deleted") + 1), lambda i: F.slice("__lines", cut(i - 1) + 2, cut(i) - cut(i - 1) - 1))
     kept = F.when(F.col("__deleted").isNull(), F.col(text_col)).otherwise(F.array_join(F.flatten(between), "\n"))
     return split.select(
-        *[kept.alias(c) if c == text_col else F.col(c) for c in docs.columns],
+        *[kept.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "deleted_lines"],
         F.coalesce(F.size("__deleted"), F.lit(0)).alias("deleted_lines"),
     )

@@ -92,7 +92,7 @@ def judge_urls(
         )
         for verdict, host, path in rules
     ]
-    explicit = F.array_max(F.array_compact(F.array(*fits)))
+    explicit = F.array_max(F.array_compact(F.array(*fits).cast("array<struct<length:int,rule:string,said:string>>")))
     urls = stored(parts.withColumn("tokens", F.array_sort(url_tokens(F.col("host"), F.col("path")))).withColumn("explicit", explicit), "urls")
 
     # Addresses with equal tokens get equal verdicts, so each combination is judged once.
