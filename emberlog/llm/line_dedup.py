@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from emberlog.llm.storage import stored
 
 
-def _ranked(rows: DataFrame, keys: list[str], rank: str) -> tuple[DataFrame, bool]:
-    """``rows`` with ``rank``, the first place with equal ``keys`` if several have them, and whether any has."""
-    several = rows.dropna(subset=keys).groupBy(*keys).agg(F.min("place").alias(rank), F.count("*").alias("n")).where("n > 1")
-    ranks = stored(several.drop("n"), "line-ranks")
-    return rows.join(ranks, keys, "left").drop(*keys), not ranks.isEmpty()
+def _ranks(rows: DataFrame, keys: list[str], rank: str) -> DataFrame:
+    """(keys, ``rank``) for all keys that several rows share: the first place that has them."""
+    several = rows.dropna(subset=keys).groupBy(*keys).agg(F.min("place").alias(rank), F.count("*").alias("copies")).where("copies > 1")
+    return stored(several.drop("copies"), "line-ranks")
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -49,14 +48,19 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def later_copies(docs: DataFrame, *, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines to delete: (``id``, ``version`` of the text, ``deleted`` line numbers from 0, in order)."""
     lines = stored(_lines(docs, id_col, text_col), "numbered-lines")
-    ranked, repeated = _ranked(lines.select("doc", "place", "before", "upto", "h1", "h2"), ["h1", "h2"], "rank0")
-    ranked, top = stored(ranked, "ranks"), 0
-    order = Window.partitionBy("doc").orderBy("place")
-    while repeated and 2 ** (top + 1) <= min_words:
+    found = lines.join(_ranks(lines, ["h1", "h2"], "rank0"), ["h1", "h2"]).select("doc", "place", "before", "upto", "rank0")
+    # All lines of a repeated run are repeated, so only unbroken stretches of those go on, each like a document.
+    found = found.withColumn("doc", F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place")))
+    whole = Window.partitionBy("doc")
+    found = found.withColumn("words", F.max("upto").over(whole) - F.min("before").over(whole))
+    ranked, top = stored(found.where(F.col("words") >= min_words).drop("words"), "ranks"), 0
+    order = whole.orderBy("place")
+    while 2 ** (top + 1) <= min_words:
         pairs = ranked.withColumn("a", F.col(f"rank{top}")).withColumn("b", F.lead(f"rank{top}", 2**top).over(order))
-        longer, repeated = _ranked(pairs, ["a", "b"], f"rank{top + 1}")
-        if repeated:
-            ranked, top = stored(longer, "ranks"), top + 1
+        ranks = _ranks(pairs, ["a", "b"], f"rank{top + 1}")
+        if ranks.isEmpty():
+            break
+        ranked, top = stored(pairs.join(ranks, ["a", "b"], "left").drop("a", "b"), "ranks"), top + 1
 
     # By line: ranks of the 2^k lines that begin there, and of those that end there.
     begins = [F.col(f"rank{k}") for k in range(top + 1)]
@@ -81,7 +85,7 @@ def later_copies(docs: DataFrame, *, min_words: int = 50, id_col: str = "doc_id"
         .withColumnRenamed("start", "place"),
         "stretches",
     )
-    copies, _ = _ranked(stretches.withColumn("lines", F.col("n")), ["lines", "a", "b"], "original")
+    copies = stretches.join(_ranks(stretches, ["n", "a", "b"], "original"), ["n", "a", "b"])
     places = copies.where("original < place").select(F.explode(F.expr("sequence(place, place + n - 1)")).alias("place")).distinct()
     return lines.join(stored(places, "later-copies"), "place", "left_semi").groupBy("id", "version").agg(
         F.array_sort(F.collect_list("at")).alias("deleted")
