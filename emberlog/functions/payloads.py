@@ -44,14 +44,14 @@ LOG_SCHEMA = T.StructType(
 # Wire timestamp format written by producers and read by the ingest job.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Exact wire form: two-digit fields, one space, nothing around it.
-EXACT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+EXACT_TIME_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Lenient form accepted by the alerter: unpadded month, day and clock fields.
-LENIENT_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
+LENIENT_TIME_PATTERN = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 LENIENT_TIME_FORMAT = "yyyy-M-d H:m:s"
 
-# from_json options: the ingest job accepts single quotes (Spark's default);
-# the strict reading refuses them and the non-standard NaN/Infinity numbers.
-PERMISSIVE_JSON = {"mode": "PERMISSIVE"}
+# from_json options: the ingest job accepts single quotes (Spark's default), the
+# strict reading refuses them; neither takes the non-standard NaN and Infinity.
+PERMISSIVE_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 STRICT_JSON = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -85,21 +85,8 @@ def lenient_wire_time(text: Column) -> Column:
     )
 
 
-def parse_wrapped(text: Column, schema: T.DataType = WIRE_SCHEMA, options: dict | None = None) -> Column:
-    """Parse ``text`` inside a wrapper, ``[{"v": <text>}]``.
-
-    Spark's JSON reader stops after the first value and ignores what follows
-    it, so ``{...} tail`` would parse.  Inside the wrapper, trailing content is
-    a syntax error of the wrapper.  Pair with :func:`only_object`.
-    """
-    wrapped = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
-    holder = T.ArrayType(T.StructType([T.StructField("v", schema)]))
-    return F.from_json(wrapped, holder, options or PERMISSIVE_JSON)
-
-
-def only_object(parsed: Column) -> Column:
-    """The single parsed object of :func:`parse_wrapped`; NULL for empty text, ``null`` or non-objects."""
-    return F.when(F.size(parsed) == 1, parsed[0]["v"])
+# Key of the object that closes the wrapper of a payload.
+END_MARK = "__end"
 
 
 def with_one_object(
@@ -107,11 +94,20 @@ def with_one_object(
 ) -> DataFrame:
     """Add column ``name``: ``text`` parsed as exactly one JSON object (else NULL).
 
-    The parse gets its own projection, so the size test and the field access
-    read one parsed value instead of repeating the parse.
+    Spark's JSON reader stops after the first value and ignores what follows.
+    The text is therefore parsed as the first of two array elements, of which
+    the second holds the text's own hash: whatever else the text contains, a
+    further object or a closing bracket, moves or hides that element.
+
+    The parse gets its own projection, so the tests and the field access read
+    one parsed value instead of repeating the parse.
     """
-    staged = df.select(*carry, parse_wrapped(text, schema, options).alias("__parsed"))
-    return staged.select(*carry, only_object(F.col("__parsed")).alias(name))
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]'))
+    element = T.StructType([*schema.fields, T.StructField(END_MARK, T.StringType())]) if isinstance(schema, T.StructType) else schema
+    staged = df.select(*carry, F.from_json(wrapped, T.ArrayType(element), options).alias("__parsed"), mark.alias("__mark"))
+    alone = (F.size("__parsed") == 2) & (F.col("__parsed")[1][END_MARK] == F.col("__mark"))
+    return staged.select(*carry, F.when(alone, F.col("__parsed")[0]).alias(name))
 
 
 def _fields_once(staged: DataFrame, carry: tuple[str, ...], fields: list[Column]) -> DataFrame:

@@ -4,18 +4,16 @@ Spark evaluates a window without ``partitionBy`` in a single task, which does
 not scale.  A running total over a global order is a prefix sum, and a prefix
 sum splits cleanly:
 
-1. cut the order into buckets at approximate quantiles of its leading time
-   key, so every bucket holds about the same number of rows however bursty
-   the data is (storms make buckets narrower, not bigger);
+1. cut the order into buckets;
 2. take the running total inside each bucket with an ordinary window
    ``partitionBy(group, bucket)``, which Spark sorts per partition;
 3. add the totals of all earlier buckets, a small table with one row per
    (group, bucket), joined back on the same keys.
 
-The bucket boundaries come from ``approxQuantile`` over a cheap column (for
-log topics, the broker time), so their number, and the carry table, grow with
-the data size divided by the target bucket size and never with a single hot
-key.
+Tables are range-partitioned on the full order (:func:`ordered_buckets`), so
+even rows that share one clock value spread over several buckets.  Where the
+rows are cached already, as in a micro-batch, they can be cut at given clock
+values instead (:func:`bucket_bounds`).
 """
 
 from __future__ import annotations
@@ -27,6 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlog.session import shared_dir
+
 BUCKET = "__bucket"
 GROUP = "__group"
 # Rows per bucket: a bucket is sorted by one task (narrow rows, a few hundred
@@ -59,6 +59,18 @@ def bucket_bounds(
     return sorted(set(c for c in cuts if c is not None and not math.isnan(c)))
 
 
+def ordered_buckets(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` cut into ``spark.sql.shuffle.partitions`` ranges of ``order``, numbered in ``__bucket``.
+
+    The cut points come from a sample, so the result is checkpointed: every
+    later reader then sees the same buckets.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(buckets, *order).withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def with_bucket(df: DataFrame, key_col: str, bounds: Sequence[float]) -> DataFrame:
     """Add ``__bucket``: the index of the bound interval holding ``key_col``.
 
@@ -128,23 +140,7 @@ def ordered_totals(
     time_col: str,
     ties: Sequence[str] = (),
     sums: dict[str, Column],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Running sums over the global order ``(time_col, *ties)``, in one call.
-
-    ``df`` is checkpointed first (it is read several times: cut points,
-    running sums, bucket totals), then bucketed on ``time_col``.
-    """
-    from emberlog.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    fixed = df.withColumn("__ot", F.unix_micros(F.col(time_col).cast("timestamp"))).checkpoint(eager=True)
-    bounds = bucket_bounds(fixed, F.col("__ot"), rows_per_bucket=rows_per_bucket)
-    keyed = with_bucket(fixed, "__ot", bounds)
-    out = running_totals(
-        keyed,
-        order=[F.col("__ot"), *[F.col(c) for c in ties]],
-        sums=sums,
-        single_bucket=not bounds,
-    )
-    return out.drop("__ot", BUCKET)
+    """Running sums over the global order ``(time_col, *ties)``, in one call."""
+    order = [F.col(time_col), *[F.col(c) for c in ties]]
+    return running_totals(ordered_buckets(df, order), order=order, sums=sums).drop(BUCKET)

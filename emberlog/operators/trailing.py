@@ -15,7 +15,7 @@ for arrivals, 1 for extra probe instants (which see every arrival at the same
 instant) and 2 for expiries (so the edge stays inclusive).  Expiries that
 share an instant are pre-aggregated, so a burst of hits in one second becomes
 one row.  The running total itself is :func:`emberlog.operators.prefix.running_totals`,
-which splits the global order into balanced buckets.
+which splits the global order into buckets.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlog.operators.prefix import DEFAULT_ROWS_PER_BUCKET, bucket_bounds, running_totals, with_bucket
+from emberlog.operators.prefix import ordered_buckets, running_totals, with_bucket
 from emberlog.session import shared_dir
 
 _MICROS = 1_000_000
@@ -81,7 +81,6 @@ def trailing_counts(
     carried: DataFrame | None = None,
     materialize: bool = True,
     keep: Sequence[str] | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Trailing hit counts for every arrival (and for extra probe instants).
 
@@ -107,8 +106,8 @@ def trailing_counts(
         Whether arrival rows appear in the output (False for probe-only series).
     bounds:
         Bucket cut points on the clock in microseconds (see
-        :func:`emberlog.operators.prefix.bucket_bounds`); computed from
-        ``arrivals`` when omitted.
+        :func:`emberlog.operators.prefix.bucket_bounds`).  When omitted, the
+        events are range-partitioned on their full order.
     carried:
         Hits that arrived before all of ``arrivals`` and may still be live:
         columns ``group + ['expire_us', 'hits']`` for the single entry of
@@ -123,10 +122,6 @@ def trailing_counts(
         Arrival columns to carry to the output (default: all).  Columns used
         only by the hit predicates or the event time need not be kept, which
         keeps the staged rows narrow.
-    rows_per_bucket:
-        Target rows per bucket when ``bounds`` are computed here; lower it when
-        the carried columns are wide (long message texts), so one task's sort
-        stays within memory.
     """
     names = list(hits)
     now = _micros(F.col(clock))
@@ -194,15 +189,14 @@ def trailing_counts(
     for p in parts[1:]:
         events = events.unionByName(p, allowMissingColumns=True)
     events = events.fillna(0, subset=[f"__d_{n}" for n in names])
-    if bounds is None:
-        bounds = bucket_bounds(staged, F.col("__t"), rows_per_bucket=rows_per_bucket)
-    events = with_bucket(events, "__t", bounds)
+    sweep = [F.col("__t"), F.col("__ph"), *order]
+    events = ordered_buckets(events, sweep) if bounds is None else with_bucket(events, "__t", bounds)
     counted = running_totals(
         events,
-        order=[F.col("__t"), F.col("__ph"), *order],
+        order=sweep,
         sums={n: F.col(f"__d_{n}") for n in names},
         group=group,
-        single_bucket=not bounds,
+        single_bucket=bounds is not None and not bounds,
     )
     out = carry + [c for c in (probes.columns if probes is not None else []) if c not in carry]
     return counted.where(F.col("__probe")).select(*out, *names)

@@ -3,17 +3,11 @@
 All reports aggregate with Spark's partial (map-side) aggregation, so a hot
 group such as one busy log type is combined before the shuffle.  Top-k
 reports sort only the aggregated rows, and the approximate ones use
-HyperLogLog++, quantile sketches and per-task frequent-item summaries.
+HyperLogLog++, quantile sketches and a frequent-items sketch.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +17,6 @@ from emberlog.operators import records as rec
 from emberlog.session import use_utc
 from emberlog.sources.tables import read_topic
 
-# The pandas steps below run on executors; ship them by value so workers do
-# not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -127,46 +117,14 @@ def approx_distinct_users_per_hour(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-# Counters kept per task by the frequent-items summary; the count error is at
-# most (records / (SUMMARY_SIZE + 1)).
-SUMMARY_SIZE = 1000
-
-
-def _frequent_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one task's shapes: at most SUMMARY_SIZE counters.
-
-    Counts are combined per Arrow batch with pandas; whenever more than the
-    allowed counters exist, every counter is lowered by the (k+1)-th largest
-    count and the non-positive ones are dropped.
-    """
-    counts = pd.Series(dtype="int64")
-    for pdf in batches:
-        batch = pdf["shape"].value_counts()
-        counts = counts.add(batch, fill_value=0).astype("int64")
-        if len(counts) > 2 * SUMMARY_SIZE:
-            counts = _reduce(counts)
-    counts = _reduce(counts)
-    yield pd.DataFrame({"shape": counts.index.astype(str), "estimate": counts.values.astype("int64")})
-
-
-def _reduce(counts: pd.Series) -> pd.Series:
-    if len(counts) <= SUMMARY_SIZE:
-        return counts
-    cut = counts.nlargest(SUMMARY_SIZE + 1).iloc[-1]
-    lowered = counts - cut
-    return lowered[lowered > 0]
+# Shapes that the frequent-items sketch keeps track of at once; its memory does not grow beyond that.
+TRACKED_SHAPES = 10_000
 
 
 def heavy_hitters(shapes: DataFrame, k: int = 50) -> DataFrame:
-    """Approximate most frequent shapes in bounded memory.
-
-    Each task keeps a Misra-Gries summary of at most ``SUMMARY_SIZE``
-    counters; summaries are added across tasks, so an estimate is never above
-    the true count and at most ``records / (SUMMARY_SIZE + 1)`` below it.
-    """
-    summaries = shapes.mapInPandas(_frequent_items, "shape string, estimate long")
-    merged = summaries.groupBy("shape").agg(F.sum("estimate").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col("shape").asc()).limit(k)
+    """Approximate ``k`` most frequent shapes in bounded memory."""
+    top = shapes.agg(F.expr(f"approx_top_k(shape, {int(k)}, {TRACKED_SHAPES})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("shape"), F.col("count").alias("estimate"))
 
 
 def approx_top_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,8 +187,8 @@ def pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# A rule table is configuration; more rules than this is treated as a mistake.
-MAX_RULES = 256
+# Rules counted in one pass over the records; more rules take more passes.
+RULES_PER_PASS = 64
 
 
 def rule_hits(rules: list[dict]) -> dict:
@@ -211,25 +211,26 @@ def rule_hits(rules: list[dict]) -> dict:
 def evaluate_rules(topic: DataFrame, rules_df: DataFrame) -> DataFrame:
     """Where each enabled trailing rule fires: one row per (rule, record).
 
-    The rule table is small configuration, so it is read on the driver (its
-    size is checked) and each rule becomes one running count in a single
-    sorted pass over the records; rows are emitted only where a rule fires.
+    The rule table is configuration, so it is read on the driver.  Each rule
+    becomes one running count; ``RULES_PER_PASS`` of them share a sorted pass
+    over the records, and rows are emitted only where a rule fires.
     """
-    active = rules_df.where("enabled AND window_seconds > 0")
-    rules = [r.asDict() for r in active.limit(MAX_RULES + 1).collect()]
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} enabled trailing rules")
+    rules = [r.asDict() for r in rules_df.where("enabled AND window_seconds > 0").orderBy("rule_id").collect()]
     schema = "rule_id BIGINT, kafka_partition INT, kafka_offset BIGINT, evaluated_at TIMESTAMP, match_count BIGINT"
-    spark = topic.sparkSession
-    if not rules:
-        return spark.createDataFrame([], schema)
-    hits = rule_hits(rules)
+    fired = topic.sparkSession.createDataFrame([], schema)
+    for i in range(0, len(rules), RULES_PER_PASS):
+        fired = fired.unionByName(_fired(topic, rules[i : i + RULES_PER_PASS]))
+    return fired
+
+
+def _fired(topic: DataFrame, rules: list[dict]) -> DataFrame:
+    """Where each of ``rules`` fires, found in one pass."""
     valid = valid_records(topic)
     counted = trailing_counts(
         valid.select("kafka_partition", "kafka_offset", "kafka_time", "timestamp", "log_level", "log_type", "message"),
         clock="kafka_time",
         event_time="timestamp",
-        hits=hits,
+        hits=rule_hits(rules),
         order=arrival_ties(),
         keep=("kafka_partition", "kafka_offset", "kafka_time"),
     )
@@ -255,11 +256,6 @@ def rule_table_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_rules(read_topic(spark, data_dir), read_alert_rules(spark, data_dir))
 
 
-# The stored-table sweep carries and sorts whole rows (messages up to a few
-# KB), so its buckets hold fewer rows than the narrow topic sweeps.
-STORE_ROWS_PER_BUCKET = 1_000_000
-
-
 def store_error_counts(stored: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Trailing error counts over a stored log table, ordered by its own timestamp.
 
@@ -274,7 +270,6 @@ def store_error_counts(stored: DataFrame, window_seconds: int = WINDOW_SECONDS)
         hits={"error_count": (is_error(F.col("log_level")), window_seconds)},
         order=(F.col("log_level").asc_nulls_first(), F.col("log_type").asc_nulls_first(),
                F.col("message").asc_nulls_first()),
-        rows_per_bucket=STORE_ROWS_PER_BUCKET,
     )
 
 

@@ -7,7 +7,8 @@ folder with overwrite, so a batch that is re-run after a failure replaces its
 earlier rows instead of adding to them.  The folder reads back as one table.
 
 **Day-partitioned table**: a managed catalog table partitioned by the UTC day
-of ``timestamp`` (NULL timestamps in their own partition).  Retention is a
+of ``timestamp`` (NULL timestamps in their own partition) and, within a day, by
+the micro-batch that wrote the rows, so a re-run batch replaces its own rows.  Retention is a
 metadata operation: whole expired days are dropped with
 ``ALTER TABLE ... DROP PARTITION`` and only the boundary day is rewritten,
 through a staging table, so a purge touches one day of data however large the
@@ -48,6 +49,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 # ------------------------------------------------------- day-partitioned table
 
 DAY = "day"
+BATCH = "batch_id"
+# Batch number of rows that no stream wrote.
+LOADED = -1
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -59,30 +63,33 @@ def create_day_store(spark: SparkSession, table: str) -> None:
     """Create the log table partitioned by day, if it does not exist."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} "
-        "(log_level STRING, log_type STRING, message STRING, timestamp TIMESTAMP, day DATE) "
-        "USING parquet PARTITIONED BY (day)"
+        "(log_level STRING, log_type STRING, message STRING, timestamp TIMESTAMP, day DATE, batch_id BIGINT) "
+        "USING parquet PARTITIONED BY (day, batch_id)"
     )
 
 
-def with_day(logs: DataFrame) -> DataFrame:
-    return logs.select(*LOG_SCHEMA.fieldNames(), F.to_date("timestamp").alias(DAY))
-
-
-def append_to_day_store(logs: DataFrame, table: str) -> None:
-    """Append parsed log rows to the day-partitioned table."""
-    with_day(logs).write.insertInto(table)
+def write_to_day_store(logs: DataFrame, table: str, batch_id: int = LOADED) -> None:
+    """Write parsed log rows as batch ``batch_id``, replacing what an earlier attempt of that batch wrote."""
+    rows = logs.select(*LOG_SCHEMA.fieldNames(), F.to_date("timestamp").alias(DAY), F.lit(int(batch_id)).cast("long").alias(BATCH))
+    conf, mode = logs.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(mode, before)
 
 
 def read_day_store(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*LOG_SCHEMA.fieldNames())
 
 
-def _partition_days(spark: SparkSession, table: str) -> list[date | None]:
-    """The day partitions of ``table`` (catalog metadata: one row per day)."""
+def _partitions(spark: SparkSession, table: str) -> list[tuple[date | None, int]]:
+    """Day and batch of every partition of ``table`` (catalog metadata)."""
     out = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        value = row[0].split("=", 1)[1]
-        out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value))
+        day, batch = (part.split("=", 1)[1] for part in row[0].split("/"))
+        out.append((None if day == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(day), int(batch)))
     return out
 
 
@@ -98,21 +105,21 @@ def purge_day_store(spark: SparkSession, table: str, as_of: datetime, days: int
         (F.lit(as_of).cast("timestamp") - F.make_dt_interval(days=F.lit(days))).alias("c")
     ).select("c", F.to_date("c").alias("d")).first()
     cutoff, cutoff_day = cutoff_row["c"], cutoff_row["d"]
-    present = _partition_days(spark, table)
-    expired = [d for d in present if d is not None and d < cutoff_day]
+    present = _partitions(spark, table)
+    expired = [(d, b) for d, b in present if d is not None and d < cutoff_day]
     if expired:
-        specs = ", ".join(f"PARTITION ({DAY} = DATE'{d.isoformat()}')" for d in expired)
+        specs = ", ".join(f"PARTITION ({DAY} = DATE'{d.isoformat()}', {BATCH} = {b})" for d, b in expired)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    if cutoff_day in present:
+    if cutoff_day in {d for d, _ in present}:
         boundary = f"{DAY} = DATE'{cutoff_day.isoformat()}'"
         stale = spark.table(table).where(boundary).where(F.col("timestamp") < F.lit(cutoff)).limit(1).count()
         if stale:
             staging = f"{table}_purge_{uuid.uuid4().hex[:8]}"
             keep = spark.table(table).where(boundary).where(F.col("timestamp") >= F.lit(cutoff))
-            keep.select(*LOG_SCHEMA.fieldNames()).write.saveAsTable(staging)
+            keep.select(*LOG_SCHEMA.fieldNames(), BATCH).write.saveAsTable(staging)
             spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({boundary}) "
-                f"SELECT log_level, log_type, message, timestamp FROM {staging}"
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({boundary}, {BATCH}) "
+                f"SELECT log_level, log_type, message, timestamp, {BATCH} FROM {staging}"
             )
             spark.sql(f"DROP TABLE {staging}")
 

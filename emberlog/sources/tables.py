@@ -21,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir`` (``<name>.parquet``)."""
     return os.path.join(data_dir, f"{name}.parquet")

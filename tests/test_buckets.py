@@ -7,8 +7,6 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from emberlog.operators import prefix
-from emberlog.operators import trailing as sweep
 from emberlog.plans import records, trailing, windows
 from emberlog.sources.tables import table_path
 
@@ -16,20 +14,12 @@ from model import is_error, trailing as model_trailing, validate
 
 
 @pytest.fixture
-def small_buckets(monkeypatch):
-    for fn in (prefix.bucket_bounds, prefix.ordered_totals, sweep.trailing_counts):
-        monkeypatch.setattr(fn, "__kwdefaults__", {**fn.__kwdefaults__, "rows_per_bucket": 250})
-    cuts = []
-    real = prefix.with_bucket
-
-    def counting(df, key_col, bounds):
-        cuts.append(len(bounds))
-        return real(df, key_col, bounds)
-
-    for module in (prefix, sweep):
-        monkeypatch.setattr(module, "with_bucket", counting)
-    yield cuts
-    assert max(cuts) >= 5, cuts
+def small_buckets(spark):
+    """More buckets than a session of the tests has otherwise, with a few hundred rows each."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.fixture(scope="module")

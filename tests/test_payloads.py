@@ -68,6 +68,7 @@ def test_object_message_becomes_compact_json(spark):
         (b"2025-02-30 12:00:00", False, False),
         (b"2025-005-05 01:02:03", False, False),
         (b" 2025-05-25 12:00:00", False, False),
+        (b"0000-05-25 12:00:00", False, False),
     ],
 )
 def test_timestamp_forms(spark, stamp, exact_ok, lenient_ok):
@@ -79,7 +80,8 @@ def test_timestamp_forms(spark, stamp, exact_ok, lenient_ok):
 
 @pytest.mark.parametrize(
     "payload",
-    [b"not json", BASE[:40], b"[" + BASE + b"]", b"null", b"", b"{}", None, BASE + b" tail"],
+    [BASE + b', "k": 1', BASE + b"}]", BASE + b"}] junk", BASE + b', "v": ' + BASE, BASE + b"," + BASE, BASE + b"]", BASE + b',{"__end":"1"}',
+     BASE.replace(b'"m"', b"NaN"), b"not json", BASE[:40], b"[" + BASE + b"]", b"null", b"", b"{}", None, BASE + b" tail"],
 )
 def test_broken_payloads_parse_to_nulls_and_are_rejected(spark, payload):
     parsed, checked = _one(spark, payload)
