@@ -25,7 +25,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A stretch of text that the split pattern never joins with its neighbours.
 _STRETCH = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Stretches remembered by one Python worker; beyond this it starts afresh.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 
 _encoders: dict[str, Encoder] = {}
 
