@@ -9,7 +9,9 @@ or only the counts leaves the rest of the file alone.
 
 from __future__ import annotations
 
+import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -37,9 +39,12 @@ class Encoder:
     the ids of a text are those of its stretches, one after another.  Each
     distinct stretch is encoded once and remembered, which makes common text
     several times cheaper.  Strings that spell a special token are ordinary text.
+    The tokenizer's own threads are off: a task has one core, and on short
+    stretches they cost as much as the encoding.
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -53,7 +58,7 @@ class Encoder:
             parts = _STRETCH.findall(text)
             new = list({part for part in parts if part not in self.known})
             for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
+                self.known[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
             yield b"".join(map(self.known.__getitem__, parts))
 
 
