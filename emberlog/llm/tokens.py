@@ -24,10 +24,14 @@ from pyspark.sql import types as T
 
 # White space as the tokenizer's split pattern sees it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A stretch of text that the split pattern never joins with its neighbours.
-_STRETCH = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Stretches remembered by one Python worker; beyond this it starts afresh.
-_REMEMBERED = 500_000
+# A stretch of text that the split pattern never joins with its neighbours: a plain
+# word before white space or a common mark, or whatever stands between white space.
+_STRETCH = re.compile(
+    f" ?[A-Za-z]++(?=[{_SPACE}.,;:!?])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
+# One Python worker remembers the stretches of its current and its previous period;
+# a period ends once it has seen this many.
+_REMEMBERED = 250_000
 
 _encoders: dict[str, Encoder] = {}
 
@@ -35,9 +39,9 @@ _encoders: dict[str, Encoder] = {}
 class Encoder:
     """Byte-level BPE ids of texts, 4 little-endian bytes an id.
 
-    Byte-level BPE splits a text at white space before it merges anything, so
-    the ids of a text are those of its stretches, one after another.  Each
-    distinct stretch is encoded once and remembered, which makes common text
+    Byte-level BPE splits a text at white space, and between letters and marks,
+    before it merges anything, so the ids of a text are those of its stretches,
+    one after another.  Common stretches stay remembered, which makes text
     several times cheaper.  Strings that spell a special token are ordinary text.
     The tokenizer's own threads are off: a task has one core, and on short
     stretches they cost as much as the encoding.
@@ -50,13 +54,16 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.previous: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
         for text in texts:
+            if len(self.known) > _REMEMBERED:
+                self.known, self.previous = {}, self.known
             parts = _STRETCH.findall(text)
-            new = list({part for part in parts if part not in self.known})
+            missing = {part for part in parts if part not in self.known}
+            new = [part for part in missing if part not in self.previous]
+            self.known.update((part, self.previous[part]) for part in missing.difference(new))
             for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
             yield b"".join(map(self.known.__getitem__, parts))

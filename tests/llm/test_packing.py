@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from emberlog.llm import tokens
 from emberlog.llm.packing import pack_documents
 from emberlog.llm.tokens import ids_crc32, read_token_table, write_token_table
 
@@ -58,6 +60,15 @@ def test_packed_pieces_rebuild_every_document(documents, tokenizer_file, ids):
     assert order(rebuilt) == order((i, (*ids(t), 0)) for i, t in rows)
 
 
+def test_remembered_stretches_give_the_tokenizers_ids(tokenizer_file, ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED", 500)
+    draw = random.Random(5)
+    signs = [*" \t\n\x85\u00a0\u3000\x1c.,;:!?'-_()stdmB19é\u0301²一🙂\u200b", "'s", "'ll", "  ", "word", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(40))) for _ in range(5000)]
+    for text, found in zip(texts, tokens.Encoder(tokenizer_file).encode(texts), strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == ids(text), text
+
+
 def test_no_documents(spark, documents, tokenizer_file, tmp_path):
     assert pack_documents(documents([]), tokenizer_file, end_id=0).count() == 0
     write_token_table(documents([]), str(tmp_path / "none"), tokenizer_file, end_id=2)
