@@ -29,6 +29,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(
     f" ?[A-Za-z]++(?=[{_SPACE}.,;:!?])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
+# A stretch that is a single word to the split pattern, in letters that stand for themselves.
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 # One Python worker remembers the stretches of its current and its previous period;
 # a period ends once it has seen this many.
 _REMEMBERED = 250_000
@@ -43,6 +45,8 @@ class Encoder:
     before it merges anything, so the ids of a text are those of its stretches,
     one after another.  Common stretches stay remembered, which makes text
     several times cheaper.  Strings that spell a special token are ordinary text.
+    Plain words need no splitting and go straight to the merge rules; the file
+    must not add whole words of its own beside them.
     The tokenizer's own threads are off: a task has one core, and on short
     stretches they cost as much as the encoding.
     """
@@ -53,6 +57,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
         self.previous: dict[str, bytes] = {}
 
@@ -64,10 +69,19 @@ class Encoder:
             missing = {part for part in parts if part not in self.known}
             new = [part for part in missing if part not in self.previous]
             self.known.update((part, self.previous[part]) for part in missing.difference(new))
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+            other = []
+            for part in new:
+                if _PLAIN_WORD.fullmatch(part):
+                    self._remember(part, [token.id for token in self.merge(part.replace(" ", "Ġ"))])
+                else:
+                    other.append(part)
+            for part, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+                self._remember(part, found.ids)
             yield b"".join(map(self.known.__getitem__, parts))
 
+    def _remember(self, part: str, ids: list[int]) -> None:
+        self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
+
 
 def encoder(tokenizer_file: str) -> Encoder:
     """This worker's encoder for ``tokenizer_file``."""
