@@ -60,13 +60,30 @@ STRICT_JSON = {
 }
 
 
+# The well-formed UTF-8 byte sequences, with each byte written as the character of its number.
+UTF8_SEQUENCES = (
+    r"[\x00-\x7F]+",
+    r"[\xC2-\xDF][\x80-\xBF]",
+    r"\xE0[\xA0-\xBF][\x80-\xBF]",
+    r"[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}",
+    r"\xED[\x80-\x9F][\x80-\xBF]",
+    r"\xF0[\x90-\xBF][\x80-\xBF]{2}",
+    r"[\xF1-\xF3][\x80-\xBF]{3}",
+    r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
+)
+
+
 def decode_payload(value: Column) -> Column:
-    """Decode a binary payload as UTF-8, replacing invalid bytes with U+FFFD.
+    """Decode a binary payload as UTF-8, replacing each invalid byte with U+FFFD.
 
     NULL stays NULL and the empty payload becomes the empty string; nothing is
     trimmed or re-cased.
     """
-    return F.make_valid_utf8(value.cast("string"))
+    pieces = F.regexp_extract_all(F.decode(value, "ISO-8859-1"), F.lit("|".join([*UTF8_SEQUENCES, r"[\x80-\xFF]"])), F.lit(0))
+    # A piece that is no sequence is a single byte, which becomes one replacement character.
+    repaired = F.array_join(F.transform(pieces, lambda p: F.make_valid_utf8(F.encode(p, "ISO-8859-1").cast("string"))), "")
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
 def exact_wire_time(text: Column) -> Column:

@@ -16,7 +16,7 @@ from emberlog.functions.levels import is_level_exact
 from emberlog.functions.render import batch_alert_line, batch_status_line
 from emberlog.operators import records as rec
 from emberlog.operators.batches import assign_batches, batch_plan, offset_log_issues, per_batch
-from emberlog.session import use_utc
+from emberlog.session import run_dir, use_utc
 from emberlog.sources.tables import read_batch_offsets, read_topic
 
 BATCH_THRESHOLD = 10
@@ -46,8 +46,8 @@ def batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-batch status line for every micro-batch.
+def batch_status_lines(spark: SparkSession, data_dir: str, echo=print) -> DataFrame:
+    """The per-batch status line for every micro-batch, each also given to ``echo`` in batch order.
 
     Recomputed from the offset log; the streaming job
     (:func:`emberlog.streaming.batch_alerts.start_batch_alerts`) prints each
@@ -55,7 +55,13 @@ def batch_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     counts = batch_counts(read_topic(spark, data_dir), read_batch_offsets(spark, data_dir))
-    return counts.select("batch_id", batch_status_line(F.col("batch_id"), F.col("error_count")).alias("status_line"))
+    lines = counts.select("batch_id", batch_status_line(F.col("batch_id"), F.col("error_count")).alias("status_line"))
+    folder = run_dir(spark, "status-lines")
+    lines.write.parquet(folder)
+    written = spark.read.schema(lines.schema).parquet(folder)
+    for row in written.orderBy("batch_id").toLocalIterator():
+        echo(row["status_line"])
+    return written
 
 
 def rejection_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:

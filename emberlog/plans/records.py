@@ -14,7 +14,7 @@ from emberlog.functions.levels import is_level_exact, is_level_ignore_case, type
 from emberlog.functions.payloads import STRICT_JSON, with_one_object
 from emberlog.operators import records as rec
 from emberlog.operators.trailing import trailing_counts
-from emberlog.session import use_utc
+from emberlog.session import run_dir, use_utc
 from emberlog.sources.tables import read_topic
 
 
@@ -37,13 +37,16 @@ def validate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that fail strict validation, with payload and reason, set aside instead of failing.
+    """Records that fail strict validation, with payload and reason, set aside in a new quarantine folder.
 
-    The streaming jobs write these rows with their coordinates to a quarantine
-    folder per micro-batch (:func:`emberlog.streaming.ingest.start_quarantine_ingest`).
+    The streaming jobs do the same per micro-batch
+    (:func:`emberlog.streaming.ingest.start_quarantine_ingest`).
     """
     use_utc(spark)
-    return rec.rejected_records(read_topic(spark, data_dir))
+    folder = run_dir(spark, "quarantine")
+    rejected = rec.rejected_records(read_topic(spark, data_dir))
+    rejected.write.parquet(folder)
+    return spark.read.schema(rejected.schema).parquet(folder)
 
 
 def filter_errors_exact(spark: SparkSession, data_dir: str) -> DataFrame:

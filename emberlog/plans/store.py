@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.functions.payloads import encode_logs
-from emberlog.session import use_utc
+from emberlog.session import run_dir, use_utc
 from emberlog.sources.tables import read_stored_logs
 
 RETENTION_AS_OF = datetime(2026, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
@@ -61,9 +61,15 @@ def store_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows encoded as one JSON message each, ready to publish."""
+    """Stored rows published as one JSON message each, as lines of a new text folder.
+
+    Returns the published messages.  For a broker, pass the encoded rows to
+    :func:`emberlog.sources.streams.publish_to_kafka` instead.
+    """
     use_utc(spark)
-    return encode_logs(read_stored_logs(spark, data_dir))
+    folder = run_dir(spark, "published")
+    encode_logs(read_stored_logs(spark, data_dir)).write.text(folder)
+    return spark.read.text(folder)
 
 
 # Expected-result SQL (DuckDB dialect) stating what the store jobs return, over views

@@ -25,9 +25,9 @@ def _one(spark, value: bytes | None):
 
 
 def test_decode_replaces_invalid_bytes_and_keeps_empty(spark):
-    rows = [(b"caf\xc3\xa9 \xff\xfe!",), (b"",), (None,), (b" x ",)]
+    rows = [(b"caf\xc3\xa9 \xff\xfe!",), (b"",), (None,), (b" x ",), (b"a\xe2\x82\n\xf0\x9f\x98\x80\xed\xa0\x80\xe2\x82\xac\xf0\x9f",)]
     got = [r[0] for r in spark.createDataFrame(rows, "value binary").select(decode_payload(F.col("value"))).collect()]
-    assert got == ["café ��!", "", None, " x "]
+    assert got == ["café ��!", "", None, " x ", "a\ufffd\ufffd\n\U0001f600\ufffd\ufffd\ufffd€\ufffd\ufffd"]
 
 
 def test_base_record(spark):
