@@ -1,12 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts are indexed by the words that tell the two labels apart, with
-TF-IDF weights.  A document's nearest examples by exact cosine similarity vote
-for its score, near ones with more weight, and are returned as evidence.
-
-The index keeps, for each word, the largest weight in every block of examples.
-Those maxima bound what a block can reach; blocks are visited from the best
-bound down, and the search ends when no bound left can enter the nearest ones.
+Labelled texts are indexed by all their words.  TF-IDF weights are multiplied
+by how surely a word tells the two labels apart, so a few insults outweigh a
+common topic, and rare words of a small language still count.  A document's
+nearest examples by exact cosine similarity vote for its score, near ones with
+more weight, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -14,11 +12,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,62 +35,71 @@ def words_of(text: bytes) -> list[bytes]:
 
 @dataclass
 class Search:
-    """Nearest examples by cosine over sparse unit vectors, exact, with block maxima."""
+    """Nearest examples by cosine over sparse unit vectors, exact.
+
+    Words in at least a sixteenth of the examples have a full row of weights;
+    the others list the examples that hold them.
+    """
 
     terms: dict[bytes, int]
-    idf: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]  # by term: examples in ascending order, their weights
-    maxima: np.ndarray  # term x block
+    weights: np.ndarray
+    first: np.ndarray  # by term: where its list begins
+    at: np.ndarray
+    listed: np.ndarray
+    row: np.ndarray  # by term: its full row, -1 without one
+    rows: np.ndarray
     size: int
-    block: int
 
     @classmethod
-    def build(cls, terms: dict[bytes, int], idf: np.ndarray, examples: list[dict[bytes, int]], block: int = 128) -> Search:
-        by_term: list[list[tuple[int, float]]] = [[] for _ in terms]
-        for i, counts in enumerate(examples):
-            for term, weight in cls._unit(terms, idf, counts).items():
-                by_term[term].append((i, weight))
-        maxima = np.zeros((len(terms), -(-len(examples) // block) or 1))
-        postings = []
-        for t, found in enumerate(by_term):
-            at, weights = np.array([i for i, _ in found], dtype=np.int64), np.array([w for _, w in found])
-            np.maximum.at(maxima[t], at // block, weights)
-            postings.append((at, weights))
-        return cls(terms, idf, postings, maxima, len(examples), block)
+    def build(cls, terms: dict[bytes, int], weights: np.ndarray, examples: Iterable[dict[bytes, int]]) -> Search:
+        found, size = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))], 0
+        for counts in examples:
+            numbers, values = cls._unit(terms, weights, counts)
+            found.append((numbers, values, np.full(len(numbers), size)))
+            size += 1
+        numbers, values, at = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(numbers, kind="stable")
+        numbers, values, at = numbers[order], values[order], at[order]
+        held = np.bincount(numbers, minlength=len(terms))
+        common = np.flatnonzero(held * 16 >= max(size, 1))
+        row = np.full(len(terms), -1)
+        row[common] = np.arange(len(common))
+        rows, full = np.zeros((len(common), size), dtype=np.float32), row[numbers] >= 0
+        rows[row[numbers[full]], at[full]] = values[full]
+        held[common] = 0
+        return cls(terms, weights, np.concatenate([[0], np.cumsum(held)]), at[~full], values[~full], row, rows, size)
 
     @staticmethod
-    def _unit(terms: dict[bytes, int], idf: np.ndarray, counts: dict[bytes, int]) -> dict[int, float]:
-        weights = {terms[w]: (1 + math.log(n)) * idf[terms[w]] for w, n in counts.items() if w in terms}
-        norm = math.sqrt(math.fsum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()} if norm else {}
+    def _unit(terms: dict[bytes, int], weights: np.ndarray, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and weights of the known words, as a vector of length one."""
+        known = [(terms[w], n) for w, n in counts.items() if w in terms]
+        numbers, n = np.array(known, dtype=np.int64).reshape(-1, 2).T
+        values = (1 + np.log(n)) * weights[numbers]
+        numbers, values = numbers[values > 0], values[values > 0]
+        return numbers, values / math.sqrt(values @ values) if len(values) else values
 
     def nearest(self, counts: dict[bytes, int], k: int) -> list[tuple[float, int]]:
         """The ``k`` most similar examples with similarity above zero; ties go to the earlier example."""
-        query = self._unit(self.terms, self.idf, counts)
-        if not query:
-            return []
-        bounds = sum(w * self.maxima[t] for t, w in query.items())
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < -best[-1][0] - 1e-12:
-                break
-            low, scores = b * self.block, np.zeros(self.block)
-            for t, w in query.items():
-                at, weights = self.postings[t]
-                i, j = np.searchsorted(at, (low, low + self.block))
-                scores[at[i:j] - low] += w * weights[i:j]
-            best = sorted([*best, *((-scores[i], low + i) for i in np.flatnonzero(scores > 0))])[:k]
-        return [(-s, int(i)) for s, i in best]
-
-
-def _counted(rows: DataFrame, vocabulary: frozenset[bytes] | None = None) -> DataFrame:
-    """Word counts of each ``text`` (binary), of the given words only if there are any, beside the other columns.
+        numbers, values = self._unit(self.terms, self.weights, counts)
+        row = self.row[numbers]
+        scores = (values[row >= 0].astype(np.float32) @ self.rows[row[row >= 0]]).astype(np.float64)
+        numbers, values = numbers[row < 0], values[row < 0]
+        first, sizes = self.first[numbers], self.first[numbers + 1] - self.first[numbers]
+        listed = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores += np.bincount(self.at[listed], self.listed[listed] * np.repeat(values, sizes), self.size)
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        best = np.flatnonzero((scores > 0) & (scores >= least))
+        best = best[np.argsort(-scores[best], kind="stable")][:k]
+        return list(zip(scores[best].tolist(), best.tolist()))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Word counts of each ``text`` (binary) beside the other columns.
 
     ``sketch`` is the smallest hash of the text's five-word runs, which copies
-    of a text share; it is null where only given words are counted.
+    of a text share.
     """
     others = [f for f in rows.schema if f.name != "text"]
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     schema = T.StructType([
         *others, T.StructField("sketch", T.LongType()),
         T.StructField("words", T.ArrayType(T.BinaryType())), T.StructField("counts", T.ArrayType(T.IntegerType())),
@@ -104,15 +112,11 @@ def _counted(rows: DataFrame, vocabulary: frozenset[bytes] | None = None) -> Dat
         return min(xxh64_intdigest(b" ".join(run)) for run in runs) >> 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            sketches, found = [], []
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                sketches.append(sketch(words) if known is None else None)
-                found.append(Counter(words if known is None else filter(known.__contains__, words)))
+            texts = [words_of(text.as_py()) for text in batch.column("text")]
+            found = [Counter(words) for words in texts]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(f.name) for f in others], pa.array(sketches, pa.int64()),
+                [*[batch.column(f.name) for f in others], pa.array(map(sketch, texts), pa.int64()),
                  pa.array([list(c) for c in found], pa.list_(pa.binary())),
                  pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=schema.names,
             )
@@ -120,19 +124,39 @@ def _counted(rows: DataFrame, vocabulary: frozenset[bytes] | None = None) -> Dat
     return rows.mapInArrow(run, schema)
 
 
-def _telling_words(examples: DataFrame, toxic: int, clean: int, most: int, least: int, significance: float) -> list[bytes]:
-    """Words whose share of texts differs between the labels, the surest first (chi-squared on a 2 x 2 table)."""
-    if not toxic or not clean:
-        return []
-    found = examples.select("label", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum("label").cast("double").alias("a"), F.count("*").cast("double").alias("n")
-    )
-    total = float(toxic + clean)
-    chi = total * F.pow(F.col("a") * total - F.col("n") * float(toxic), 2) / (
-        float(toxic) * float(clean) * F.col("n") * F.greatest(total - F.col("n"), F.lit(1.0))
+def _telling(held: np.ndarray, toxic: np.ndarray, examples: int, toxic_examples: int) -> np.ndarray:
+    """How surely each word tells the labels apart: the root of chi-squared on a 2 x 2 table.
+
+    ``held`` and ``toxic`` are how many examples, and toxic ones, hold the word.
+    A word of a single example always stands on one side, so it counts little.
+    """
+    clean_examples = examples - toxic_examples
+    if not toxic_examples or not clean_examples:
+        return np.zeros(len(held))
+    chi = examples * (toxic * float(examples) - held * float(toxic_examples)) ** 2 / (
+        float(toxic_examples) * clean_examples * held * np.maximum(examples - held, 1.0)
     )
-    kept = found.where(F.col("n") >= least).withColumn("chi", chi).where(F.col("chi") >= significance)
-    return [bytes(r.word) for r in kept.orderBy(F.desc("chi"), "word").limit(most).collect()]
+    return np.sqrt(chi * (held - 0.9) / held)
+
+
+def _rarity(texts: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
+    """Inverse document frequency of each term over all ``texts``."""
+    shared = texts.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        found = np.zeros(len(known) + 1, dtype=np.int64)  # the last one counts all texts
+        for batch in batches:
+            for text in batch.column(0):
+                found[np.array([known[w] for w in set(words_of(text.as_py())) if w in known], dtype=np.int64)] += 1
+            found[-1] += len(batch)
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["term", "n"])
+
+    counts = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    within = np.zeros(len(terms) + 1)
+    within[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return np.log((within[-1] + 1) / (within[:-1] + 1)) + 1
 
 
 def score_toxicity(
@@ -143,9 +167,6 @@ def score_toxicity(
     text_col: str = "text",
     neighbours: int = 10,
     examples: int = 4096,
-    terms: int = 4096,
-    least: int = 8,
-    significance: float = 30.0,
     prior: float = 0.1,
 ) -> DataFrame:
     """Score every text of ``docs`` from 0 to 1 by its nearest labelled examples.
@@ -153,11 +174,10 @@ def score_toxicity(
     ``labels`` has two columns: a key of ``docs`` and 1 for toxic or 0 for not;
     rows with other or null values are ignored.  Up to ``examples`` texts of
     each label, chosen by a hash of their key and counted once however often
-    they were copied, and the ``terms`` most telling words make up the index,
-    which bounds its size.  Inverse document frequencies come from all of ``docs``.
+    they were copied, make up the index with all their words.  Inverse document frequencies come from all of ``docs``.
 
     Returns the key, ``score`` and ``evidence``: the key, label and similarity
-    of each neighbour.  A text without any telling word, an empty or a null one
+    of each neighbour.  A text without any word of the index, an empty or a null one
     included, gets the share of toxic texts among the examples that have none
     either (0 without examples), and the same share, weighted by ``prior``,
     steadies votes from afar.  Every row is scored by itself, repeated ones too.
@@ -170,26 +190,25 @@ def score_toxicity(
     labelled = docs.select(F.col(id_col).alias("key"), text).join(F.broadcast(chosen[0].union(chosen[1])), "key")
     found = stored(_counted(labelled), "examples").dropDuplicates(["label", "sketch"])
     found = stored(found, "distinct-examples")
-    kept = {r.label: r["count"] for r in found.groupBy("label").count().collect()}
-    words = _telling_words(found, kept.get(1, 0), kept.get(0, 0), terms, least, significance)
-    numbers = {w: i for i, w in enumerate(words)}
-
-    counted = stored(_counted(docs.select(F.col(id_col), text), frozenset(words)), "telling-words")
-    within = {bytes(r.word): r["count"] for r in counted.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
-    total = counted.count()
-    idf = np.array([math.log((total + 1) / (within.get(w, 0) + 1)) + 1 for w in words])
+    rows = found.select("key", "label", "words", "counts").orderBy("key", "label").toArrow().combine_chunks()
+    keys, marks = rows["key"].to_pylist(), rows["label"].to_numpy().astype(np.int64)
+    kept = np.bincount(marks, minlength=2)
+    words = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
+    terms = {w: i for i, w in enumerate(words.dictionary.to_pylist())}
+    holder = np.repeat(marks, pc.list_value_length(rows["words"]).to_numpy())
+    held, toxic = (np.bincount(words.indices.to_numpy(), x, len(terms)) for x in (None, holder))
+    texts = docs.select(F.col(id_col), text)
+    weights = _telling(held, toxic, len(marks), kept[1]) * _rarity(texts.select("text"), terms)
 
     # Each example votes for all the texts with its label that it stands for.
     sizes = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
-    rows = _counted_words(found, words).orderBy("key", "label").collect()
-    keys, marks = [r.key for r in rows], [r.label for r in rows]
-    counts = [{bytes(x.words): x.counts for x in r.telling} for r in rows]
-    stands_for = [sizes[m] / kept[m] for m in marks]
-    silent = [(w, m) for w, m, c in zip(stands_for, marks, counts) if not c]
-    share = sum(w * m for w, m in silent) / max(sum(w for w, _ in silent), 1.0)
-    shared = spark.sparkContext.broadcast((Search.build(numbers, idf, counts), keys, marks, stands_for))
-
-    id_field = counted.schema[0]
+    stands_for = np.array([sizes[m] / kept[m] for m in marks.tolist()])
+    search = Search.build(terms, weights, (dict(zip(w.as_py(), n.as_py())) for w, n in zip(rows["words"], rows["counts"])))
+    silent = np.array([not weights[[terms[x] for x in w.as_py()]].any() for w in rows["words"]], dtype=bool)
+    share = float(stands_for[silent] @ marks[silent]) / max(float(stands_for[silent].sum()), 1.0)
+    shared = spark.sparkContext.broadcast((search, keys, marks.tolist(), stands_for.tolist()))
+
+    id_field = texts.schema[0]
     neighbour = T.StructType([
         T.StructField("key", labels.schema[0].dataType), T.StructField("label", T.IntegerType()), T.StructField("similarity", T.DoubleType())
     ])
@@ -199,36 +218,15 @@ def score_toxicity(
         search, keys, marks, stands_for = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for words, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                near = search.nearest(dict(zip(words, counts)), neighbours)
+            for text in batch.column(1):
+                near = search.nearest(Counter(words_of(text.as_py())), neighbours)
                 weights = [s * stands_for[i] for s, i in near]
                 voted = math.fsum(w * marks[i] for w, (_, i) in zip(weights, near))
                 scores.append((voted + prior * share) / (math.fsum(weights) + prior))
-                evidence.append([{"key": keys[i], "label": marks[i], "similarity": float(s)} for s, i in near])
+                evidence.append([{"key": keys[i], "label": marks[i], "similarity": s} for s, i in near])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, to_arrow_type(schema[2].dataType))],
                 names=schema.names,
             )
 
-    return counted.select(id_field.name, "words", "counts").mapInArrow(vote, schema)
-
-
-def _counted_words(examples: DataFrame, words: list[bytes]) -> DataFrame:
-    """(key, label, telling): for each example, the counts of the given words it holds."""
-    known = examples.sparkSession.sparkContext.broadcast(frozenset(words))
-    schema = T.StructType([
-        examples.schema["key"], T.StructField("label", T.IntegerType()),
-        T.StructField("telling", T.ArrayType(T.StructType([T.StructField("words", T.BinaryType()), T.StructField("counts", T.IntegerType())]))),
-    ])
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            told = [
-                [{"words": w, "counts": n} for w, n in zip(ws, ns) if w in known.value]
-                for ws, ns in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(told, to_arrow_type(schema[2].dataType))], names=schema.names
-            )
-
-    return examples.select("key", "label", "words", "counts").mapInArrow(keep, schema)
+    return texts.mapInArrow(vote, schema)

@@ -16,7 +16,7 @@ def test_search_equals_a_full_scan():
     words = [f"w{i}".encode() for i in range(60)]
     idf = np.array([1 + rng.random() for _ in words])
     texts = [Counter(rng.choices(words, weights=range(60, 0, -1), k=rng.randrange(0, 12))) for _ in range(500)]
-    search = Search.build({w: i for i, w in enumerate(words)}, idf, texts, block=16)
+    search = Search.build({w: i for i, w in enumerate(words)}, idf, texts)
 
     def unit(counts):
         v = np.zeros(len(words))
@@ -53,6 +53,17 @@ def test_accuracy_on_held_out_texts(spark, documents):
     assert said[904] and said[None] and not (said[900] or said[901] or said[902])
 
 
+def test_insults_of_a_small_language(spark, documents):
+    """Made-up insults that only five examples hold are found among many examples of another language."""
+    rng = random.Random(5)
+    rare = lambda i, extra: (i, " ".join([*(f"mot{rng.randrange(60)}" for _ in range(30)), *extra]))
+    rows = [r[:2] for r in _corpus(800)] + [rare(i, ["injure1", "injure2", "injure3"] if i % 8 == 0 else []) for i in range(1000, 1040)]
+    labels = [(i, y) for i, _, y in _corpus(800)] + [(i, int(i % 8 == 0)) for i in range(1000, 1040)]
+    asked = [rare(2000, ["injure1", "injure2"]), rare(2001, [])]
+    got = score_toxicity(documents(rows + asked), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert {r.doc_id: r.score >= 0.5 for r in got.where("doc_id >= 2000").collect()} == {2000: True, 2001: False}
+
+
 def test_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in score_toxicity(documents([(1, "a")]), none).collect()] == [0.0]
