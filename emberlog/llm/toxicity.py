@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -96,27 +97,22 @@ class Search:
 def _counted(rows: DataFrame) -> DataFrame:
     """Word counts of each ``text`` (binary) beside the other columns.
 
-    ``sketch`` is the smallest hash of the text's five-word runs, which copies
-    of a text share.
+    ``digest`` stands for all the counts together, which copies of a text share.
     """
     others = [f for f in rows.schema if f.name != "text"]
     schema = T.StructType([
-        *others, T.StructField("sketch", T.LongType()),
+        *others, T.StructField("digest", T.BinaryType()),
         T.StructField("words", T.ArrayType(T.BinaryType())), T.StructField("counts", T.ArrayType(T.IntegerType())),
     ])
 
-    def sketch(words: list[bytes]) -> int:
-        from xxhash import xxh64_intdigest
-
-        runs = zip(*(words[i:] for i in range(5))) if len(words) >= 5 else [words]
-        return min(xxh64_intdigest(b" ".join(run)) for run in runs) >> 1
+    def digest(counts: Counter) -> bytes:
+        return blake2b(b" ".join(b"%b %d" % x for x in sorted(counts.items())), digest_size=16).digest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [words_of(text.as_py()) for text in batch.column("text")]
-            found = [Counter(words) for words in texts]
+            found = [Counter(words_of(text.as_py())) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(f.name) for f in others], pa.array(map(sketch, texts), pa.int64()),
+                [*[batch.column(f.name) for f in others], pa.array(map(digest, found), pa.binary()),
                  pa.array([list(c) for c in found], pa.list_(pa.binary())),
                  pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=schema.names,
             )
@@ -188,7 +184,7 @@ def score_toxicity(
     chosen = [usable.where(F.col("label") == v).orderBy(F.xxhash64("key"), "key").limit(examples) for v in (0, 1)]
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     labelled = docs.select(F.col(id_col).alias("key"), text).join(F.broadcast(chosen[0].union(chosen[1])), "key")
-    found = stored(_counted(labelled), "examples").dropDuplicates(["label", "sketch"])
+    found = stored(_counted(labelled), "examples").dropDuplicates(["label", "digest"])
     found = stored(found, "distinct-examples")
     rows = found.select("key", "label", "words", "counts").orderBy("key", "label").toArrow().combine_chunks()
     keys, marks = rows["key"].to_pylist(), rows["label"].to_numpy().astype(np.int64)

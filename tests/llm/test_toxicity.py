@@ -64,6 +64,16 @@ def test_insults_of_a_small_language(spark, documents):
     assert {r.doc_id: r.score >= 0.5 for r in got.where("doc_id >= 2000").collect()} == {2000: True, 2001: False}
 
 
+def test_different_examples_with_a_common_passage_all_count(spark, documents):
+    """Only whole copies are one example; made-up texts that share a passage are not."""
+    passage = " ".join(f"notice{i}" for i in range(40))
+    rows = [(i, f"{passage} fine{i} fine{i + 1}") for i in range(1, 9)] + [(i, f"{passage} insult{i % 4} insult9") for i in range(11, 19)]
+    labels = spark.createDataFrame([(i, int(i > 10)) for i, _ in rows], "doc_id long, toxic int")
+    asked = " ".join(["insult9", *(f"fine{i}" for i in range(1, 10))])
+    got = score_toxicity(documents([*rows, (20, asked)]), labels, neighbours=50).where("doc_id = 20").first()
+    assert sorted(e.label for e in got.evidence) == [0] * 8 + [1] * 4
+
+
 def test_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in score_toxicity(documents([(1, "a")]), none).collect()] == [0.0]
