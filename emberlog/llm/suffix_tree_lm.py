@@ -1,33 +1,41 @@
 """Score texts with a probabilistic suffix tree over words.
 
 The tree predicts each word from the words before it.  A run of words becomes
-a state only if it is frequent and the words that follow it differ measurably
-from what its shorter endings predict; a word is predicted by the longest
-state that the text before it ends with, smoothed with the shorter ones.
-Below all states lie the exact counts of all training words; words that
-training never held are one symbol, as likely as words seen once were.
-
-Texts are turned into numbers once.  Learning then takes one pass over those
-numbers for each further word of context, and scoring one more.
+a state if the words that follow it differ measurably from what its shorter
+endings predict; a word is predicted by the longest state that the text before
+it ends with, smoothed with the shorter ones.  Below all states lie the counts
+of all training words; words that training never held are one symbol, as
+likely as words seen once were.
+
+The tree grows with the corpus, so no machine holds it.  Texts are kept in
+blocks of word numbers.  For each further word of context, every block sends
+the distinct runs it holds, with its own counts, to the tasks that add them up
+over all blocks, and gets the totals back.  Runs and words go by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+import struct
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+from xxhash import xxh64_intdigest
 
 from emberlog.llm.storage import stored
 
 # The end of a text is a token of its own; white space cannot be a word.
 END = b"\n"
-_WORD_BITS = 32
+_BLOCK_TOKENS = 2**21
+# Gains are added up as whole numbers of this fraction of a nat, so their order does not matter.
+_NAT = 2**20
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -35,150 +43,219 @@ def tokens_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-class Lookup:
-    """Values by (state, word), for whole arrays at once."""
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte plane by byte plane."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8)
+    width = next((i for i in range(8, 0, -1) if planes[:, i - 1].any()), 0)
+    return struct.pack("<BQ", width, len(numbers)) + pa.compress(planes[:, :width].T.tobytes(), codec="zstd", asbytes=True)
 
-    def __init__(self, found: dict[tuple[int, int], float]):
-        keys = np.array([s << _WORD_BITS | w for s, w in found], dtype=np.int64)
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], np.array(list(found.values()), dtype=np.float64)[order]
-
-    def __call__(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The value of each pair, NaN where there is none."""
-        out = np.full(len(words), np.nan)
-        if len(self.keys):
-            keys = states.astype(np.int64) << _WORD_BITS | words
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            hit = self.keys[at] == keys
-            out[hit] = self.values[at[hit]]
-        return out
 
+def unpacked(data: bytes) -> np.ndarray:
+    width, n = struct.unpack_from("<BQ", data)
+    out = np.zeros((n, 8), dtype=np.uint8)
+    if n and width:
+        planes = pa.decompress(data[9:], decompressed_size=n * width, codec="zstd")
+        out[:, :width] = np.frombuffer(planes, dtype=np.uint8).reshape(width, n).T
+    return out.reshape(-1).view(np.int64)
 
-class SuffixTree:
-    """States, by number from 1, for runs of word numbers; 0 is no state.
 
-    ``words`` are log10 probabilities of the common words without context.
-    """
+def _mixed(before: np.ndarray, last: np.ndarray | int) -> np.ndarray:
+    """A hash of each pair of hashes."""
+    x = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (last.view(np.uint64) if isinstance(last, np.ndarray) else np.uint64(last))
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (x ^ x >> np.uint64(31)).view(np.int64)
 
-    def __init__(self, words: dict[int, float], smoothing: float, divergence: float):
-        self.words, self.smoothing, self.divergence = words, smoothing, divergence
-        self.runs: dict[tuple[int, ...], int] = {}
-        self.rest: dict[int, float] = {}  # by retained state: log10 share left to shorter contexts
-        self.seen: dict[tuple[int, int], float] = {}  # by retained state and next word
-        self.steps: list[Lookup] = []  # by length: the state of a run from that of all but its last word
-
-    def lengthen(self, runs: list[tuple[int, ...]]) -> None:
-        """Make the next longer frequent runs known as candidates."""
-        step = {}
-        for run in runs:
-            self.runs[run] = len(self.runs) + 1
-            step[self.runs.get(run[:-1], 0), run[-1]] = self.runs[run]
-        self.steps.append(Lookup(step))
-
-    def log10(self, run: tuple[int, ...], word: int) -> float:
-        state = self.runs.get(run, 0)
-        if not run:
-            return self.words[word]
-        if state not in self.rest:
-            return self.log10(run[1:], word)
-        found = self.seen.get((state, word))
-        return self.rest[state] + self.log10(run[1:], word) if found is None else found
-
-    def retain(self, run: tuple[int, ...], total: int, following: dict[int, int]) -> None:
-        """Keep a run as a state if its successors gain enough over the shorter contexts (in nats)."""
-        expected = {w: self.log10(run[1:], w) for w in following}
-        gain = math.log(10) * sum(n * (math.log10(n / total) - expected[w]) for w, n in following.items())
-        others, expected_others = total - sum(following.values()), 1 - math.fsum(10**p for p in expected.values())
-        if others > 0 and expected_others > 0:
-            gain += others * math.log(others / total / expected_others)
-        if gain >= self.divergence:
-            state = self.runs[run]
-            # What the listed successors take leaves the rest in proportion to the shorter context.
-            listed = {w: (n + self.smoothing * 10 ** expected[w]) / (total + self.smoothing) for w, n in following.items()}
-            left = max(1 - math.fsum(listed.values()), 1e-12) / max(expected_others, 1e-12)
-            self.rest[state] = math.log10(left)
-            self.seen.update({(state, w): math.log10(p) for w, p in listed.items()})
-
-    def states(self, words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        """For each length, the candidate that ends right before each word; ``first`` marks starts of texts."""
-        out, before = [], np.zeros(len(words), dtype=np.int64)
-        for step in self.steps:
-            here = np.nan_to_num(step(before, words)).astype(np.int64)
-            if out:
-                here[before == 0] = 0
-            before = np.concatenate([[0], here[:-1]])
-            before[first] = 0
-            out.append(before)
-        return out
 
+def _shifted(x: np.ndarray) -> np.ndarray:
+    """What stands one word earlier."""
+    return np.concatenate([x[:1], x[:-1]])
 
-def _flat(batch_column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of all texts in a batch, where each text starts, and how many words it has."""
-    texts = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in batch_column]
-    sizes = np.array([len(x) for x in texts], dtype=np.int64)
-    return np.concatenate([*texts, np.zeros(0, "<u4")]).astype(np.int64), np.cumsum(sizes) - sizes, sizes
 
+class Block:
+    """Some texts as word numbers, with what is known so far about the runs that end at each word.
 
-def _word_counts(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
-    """(word, n) over all training texts, added up within tasks before the shuffle."""
-    rows = docs.where(training).select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    ``arrays`` are the texts' sizes, whether each is for training, the hashes
+    of the distinct words and the word numbers; then the words' counts; then by
+    length of context how often each run of it and the next word occurs in
+    training, and whether the context is a state.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for text in batch.column(0):
-                found.update(tokens_of(text.as_py()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"]
-            )
+    def __init__(self, arrays: list[bytes], total: int, unseen: float, smoothing: float, divergence: float, least: int):
+        self.sizes, training, self.words, self.codes, *self.known = map(unpacked, arrays)
+        self.total, self.unseen, self.smoothing, self.divergence, self.least = total, unseen, smoothing, divergence, least
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.training = np.repeat(training, self.sizes)
+        self.place = np.arange(len(self.codes)) - np.repeat(self.starts, self.sizes)
+
+    def run_counts(self, length: int) -> np.ndarray:
+        """Training count of the run of ``length`` words that ends at each word; 0 where its context is too rare."""
+        return self.known[0][self.codes] if length == 1 else self.known[2 * length - 3]
+
+    def followed(self, length: int) -> np.ndarray:
+        """Which words have a context of ``length`` words that is frequent enough for a state."""
+        return (self.place >= length) & (_shifted(self.run_counts(length)) >= self.least)
+
+    def hashes(self, length: int) -> np.ndarray:
+        words = self.words[self.codes]
+        out = words
+        for _ in range(length - 1):
+            out = _mixed(_shifted(out), words)
+        return out
+
+    def chances(self, depth: int) -> np.ndarray:
+        """Each word's probability after its longest state of at most ``depth`` words."""
+        n = self.run_counts(1)
+        out = np.where(n > 0, n * (max(1 - self.unseen, 1e-3) / max(self.total, 1)), self.unseen)
+        for length in range(1, depth + 1):
+            at = np.flatnonzero(self.known[2 * length])
+            before = self.run_counts(length)[at - 1]
+            out[at] = (self.run_counts(length + 1)[at] + self.smoothing * out[at]) / (before + self.smoothing)
+        return out
 
-    return rows.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def _questions(self, step: int, depth: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(positions, hashes, own share of the total) of what to add up over all blocks.
+
+        First the words and all pairs, then for each step the gain of contexts
+        and the counts of runs that are one word longer.
+        """
+        out = []
+        if step == 1:
+            own = np.bincount(self.codes, self.training, len(self.words)).astype(np.int64)
+            out.append((np.arange(len(self.words)), self.words, own))
+            at = np.flatnonzero(self.place >= 1)
+        else:
+            length = step - 1
+            at = np.flatnonzero(self.followed(length))
+            n, before = self.run_counts(step)[at], self.run_counts(length)[at - 1]
+            gain = np.log(np.maximum(n, 1) / before) - np.log(self.chances(length - 1)[at])
+            out.append((at, _mixed(self.hashes(length)[at - 1], step), np.rint(gain * _NAT).astype(np.int64) * self.training[at]))
+            # A run whose ending occurs nowhere else in training cannot either.
+            at = np.flatnonzero(self.followed(step) & (self.run_counts(step) > self.training)) if step <= depth else at[:0]
+        if step <= depth:
+            out.append((at, self.hashes(step + 1)[at], self.training[at]))
+        return out
+
+    def asked(self, step: int, depth: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Distinct hashes in order, this block's sum for each, and by question its positions and their places in that order."""
+        questions = self._questions(step, depth)
+        keys, own = np.concatenate([k for _, k, _ in questions]), np.concatenate([n for _, _, n in questions])
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.diff(keys, prepend=~keys[:1]) != 0
+        place = np.empty(len(keys), dtype=np.int64)
+        place[order] = np.cumsum(new) - 1
+        first = np.flatnonzero(new)
+        keys, sums = keys[first], np.add.reduceat(own[order], first) if len(first) else own
+        ends = np.cumsum([len(at) for at, _, _ in questions])
+        return keys, sums, [(at, place[e - len(at) : e]) for (at, _, _), e in zip(questions, ends)]
+
+    def learn(self, step: int, depth: int, totals: np.ndarray) -> list[np.ndarray]:
+        """What the totals of a step add to ``arrays``."""
+        (at, place), *longer = self.asked(step, depth)[2]
+        if step == 1:
+            out = [totals[place]]
+        else:
+            state = np.zeros(len(self.codes), dtype=np.int64)
+            state[at] = totals[place] >= self.divergence * _NAT
+            out = [state]
+        for at, place in longer:
+            runs = self.training * (self.followed(step) if step > 1 else 0)
+            runs[at] = totals[place]
+            out.append(runs)
+        return out
 
 
-def _numbered(docs: DataFrame, training: Column, common: dict[bytes, int], id_col: str, text_col: str) -> DataFrame:
-    """Texts as 4-byte word numbers, 0 for words that are not common, which ``rare`` lists."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def _blocks(docs: DataFrame, training: Column, id_col: str, text_col: str) -> DataFrame:
+    """(block, ids, arrays): texts gathered within tasks, see :class:`Block`."""
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col), F.coalesce(training, F.lit(False)).alias("training"),
-        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
+        F.col(id_col), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     )
     schema = T.StructType([
-        *rows.schema[:3], T.StructField("words", T.BinaryType()), T.StructField("rare", T.ArrayType(T.BinaryType()))
+        T.StructField("block", T.LongType()), T.StructField("ids", T.ArrayType(rows.schema[0].dataType)), T.StructField("arrays", T.ArrayType(T.BinaryType()))
     ])
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        ids, marks, codes, held, known = [], [], [], 0, defaultdict()
+        known.default_factory = known.__len__
+
+        def block() -> pa.RecordBatch:
+            words = np.array([xxh64_intdigest(w) for w in known], dtype=np.uint64)
+            arrays = [np.array([len(c) for c in codes]), np.array(marks), words, np.concatenate(codes).astype(np.int64)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number], pa.int64()), pa.array([ids], to_arrow_type(schema[1].dataType)),
+                 pa.array([[packed(a) for a in arrays]], pa.list_(pa.binary()))], names=schema.names,
+            )
+
         for batch in batches:
-            words, rare = [], []
-            for text in batch.column(3):
+            for key, mark, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 tokens = tokens_of(text.as_py())
-                words.append(np.array([known.get(w, 0) for w in tokens], dtype="<u4").tobytes())
-                rare.append([w for w in tokens if w not in known])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(words, pa.binary()), pa.array(rare, pa.list_(pa.binary()))], names=schema.names
-            )
+                ids.append(key)
+                marks.append(int(mark))
+                codes.append(np.fromiter(map(known.__getitem__, tokens), dtype=np.uint32, count=len(tokens)))
+                held += len(tokens)
+                if held >= _BLOCK_TOKENS:
+                    yield block()
+                    number, held = number + 1, 0
+                    for gathered in (ids, marks, codes, known):
+                        gathered.clear()
+        if ids:
+            yield block()
 
-    return stored(rows.mapInArrow(number, schema), "numbered-words")
+    return stored(rows.mapInArrow(gather, schema), "word-blocks")
 
 
-def _followers(numbered: DataFrame, tree: SuffixTree, followers: int) -> DataFrame:
-    """How often each of the first ``followers`` word numbers (0: any other) comes after each longest candidate."""
-    shared = numbered.sparkSession.sparkContext.broadcast(tree)
+def _word_counts(blocks: DataFrame) -> DataFrame:
+    """(word, n, tokens): training count of each word by its hash, and how often all texts hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, starts, _ = _flat(batch.column(0))
-            state = shared.value.states(words, starts)[-1]
-            keys = (state << _WORD_BITS | np.where(words <= followers, words, 0))[state > 0]
-            keys, n = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys >> _WORD_BITS), pa.array(keys & (1 << _WORD_BITS) - 1), pa.array(n)], names=["state", "word", "n"]
-            )
+            for arrays in batch.column(0).to_pylist():
+                sizes, training, words, codes = map(unpacked, arrays[:4])
+                n = np.bincount(codes, np.repeat(training, sizes), len(words)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n), pa.array(np.bincount(codes, minlength=len(words)))], names=["word", "n", "tokens"])
+
+    found = blocks.select("arrays").mapInArrow(count, "word long, n long, tokens long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
+
 
-    return (
-        numbered.where("training").select("words").mapInArrow(count, "state long, word long, n long")
-        .groupBy("state", "word").agg(F.sum("n").alias("n"))
+def _learnt(blocks: DataFrame, step: int, depth: int, parts: int, known: tuple) -> DataFrame:
+    """``blocks`` with what one more exchange of totals tells them."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(i << 64) // parts - (1 << 63) for i in range(1, parts)], dtype=np.int64)
+        for batch in batches:
+            for block, arrays in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                keys, own, _ = Block(arrays, *known).asked(step, depth)
+                cut = np.searchsorted(keys, edges)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(parts)), pa.array([block] * parts, pa.int64()), pa.array([packed(x) for x in np.split(keys, cut)], pa.binary()),
+                     pa.array([packed(x) for x in np.split(own, cut)], pa.binary())], names=["part", "block", "keys", "own"],
+                )
+
+    def add(asked: pa.Table) -> pa.Table:
+        keys = [unpacked(x.as_py()) for x in asked.column("keys")]
+        ends = np.cumsum([len(x) for x in keys])[:-1]
+        keys, own = np.concatenate(keys), np.concatenate([unpacked(x.as_py()) for x in asked.column("own")])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        if len(keys):
+            own[order] = np.repeat(np.add.reduceat(own[order], first), np.diff(first, append=len(keys)))
+        return pa.table({"block": asked.column("block"), "part": asked.column("part"), "totals": pa.array([packed(x) for x in np.split(own, ends)], pa.binary())})
+
+    def learn(block: pa.Table, answers: pa.Table) -> pa.Table:
+        arrays = block.column("arrays")[0].as_py()
+        totals = np.concatenate([unpacked(x.as_py()) for x in answers.sort_by("part").column("totals")])
+        more = [packed(a) for a in Block(arrays, *known).learn(step, depth, totals)]
+        return block.set_column(2, "arrays", pa.array([[*arrays, *more]], pa.list_(pa.binary())))
+
+    answers = (
+        blocks.select("block", "arrays").mapInArrow(ask, "part long, block long, keys binary, own binary")
+        .groupBy("part").applyInArrow(add, "block long, part long, totals binary")
     )
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(learn, blocks.schema)
 
 
 def score_documents(
@@ -190,9 +267,7 @@ def score_documents(
     depth: int = 3,
     smoothing: float = 5.0,
     divergence: float = 20.0,
-    context_share: float = 2.0**-11,
-    pair_share: float = 2.0**-20,
-    common_share: float = 2.0**-18,
+    least: int = 2,
 ) -> DataFrame:
     """log10 probability of every text under a suffix tree learnt from the ``training`` rows.
 
@@ -201,80 +276,35 @@ def score_documents(
     ``score`` (the tree).  A null text is an empty one; every row is scored by
     itself, repeated and null keys too.  Without training rows all words are new.
 
-    Contexts have up to ``depth`` words, make up at least ``context_share`` of
-    the training tokens and gain ``divergence`` nats.  Words of at least
-    ``common_share``, and pairs of context and next word of at least
-    ``pair_share``, are sent to every task: no more than one over that share of
-    them exist, at any corpus size.  All other words are joined with their counts.
+    Contexts have up to ``depth`` words, occur ``least`` times in training and
+    gain ``divergence`` nats over shorter ones.  All words that follow them
+    count, however rare.
     """
-    spark = docs.sparkSession
-    counts = stored(_word_counts(docs, training, text_col), "word-counts")
-    total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    unseen = max(once, 1) / (total + 1)
-    scale = math.log10(max(1 - unseen, 1e-3)) - math.log10(max(total, 1))
-    common = counts.where(F.col("n") >= max(1, total * common_share)).orderBy(F.desc("n"), "word").collect()
-    numbers = {bytes(r.word): i for i, r in enumerate(common, 1)}
-    numbered = _numbered(docs, training, numbers, id_col, text_col)
-
-    tree = SuffixTree({i: math.log10(r.n) + scale for i, r in enumerate(common, 1)}, smoothing, divergence)
-    followers = sum(r.n >= total * context_share for r in common)
-    runs = [(i,) for i in range(1, followers + 1)]
-    while runs and len(tree.steps) < depth:
-        tree.lengthen(runs)
-        found = stored(_followers(numbered, tree, followers), "followers")
-        totals = {r.state: r.n for r in found.groupBy("state").agg(F.sum("n").alias("n")).collect()}
-        following: dict[int, dict[int, int]] = {}
-        for state, word, n in found.where((F.col("word") > 0) & (F.col("n") >= total * pair_share)).collect():
-            following.setdefault(state, {})[word] = n
-        longer = []
-        for run in runs:
-            after = following.get(tree.runs[run], {})
-            if after:
-                tree.retain(run, totals[tree.runs[run]], after)
-            longer += [(*run, w) for w, n in after.items() if n >= total * context_share]
-        runs = longer
-
-    plain = np.array([0.0, *(math.log10(r.n) + scale for r in common)])
-    base = np.array([0.0, *(math.log10(r.n + 1) for r in common)])
-    rest = np.full(len(tree.runs) + 1, np.nan)
-    rest[list(tree.rest)] = list(tree.rest.values())
-    shared = spark.sparkContext.broadcast((tree, Lookup(tree.seen), rest, plain, base))
+    blocks = _blocks(docs, training, id_col, text_col)
+    none = F.lit(0)
+    total, distinct, once, tokens = _word_counts(blocks).agg(
+        F.coalesce(F.sum("n"), none), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.coalesce(F.sum("tokens"), none)
+    ).first()
+    known = (total, max(once, 1) / (total + 1), smoothing, divergence, least)
+    for step in range(1, depth + 2):
+        blocks = _learnt(blocks, step, depth, -(-tokens // _BLOCK_TOKENS) or 1, known)
+        if step <= depth:
+            blocks = stored(blocks, "word-blocks")
+
     schema = T.StructType([
-        *numbered.schema[:2], *[T.StructField(n, T.LongType()) for n in ("n_tokens", "n_common")],
-        *[T.StructField(n, T.DoubleType()) for n in ("common_base", "common_score")],
+        T.StructField(id_col, docs.schema[id_col].dataType), *[T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known", "train_tokens")],
+        *[T.StructField(n, T.DoubleType()) for n in ("base_score", "score")],
     ])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, seen, rest, plain, base = shared.value
         for batch in batches:
-            words, starts, sizes = _flat(batch.column(2))
-            left, done = np.zeros(len(words)), np.zeros(len(words), dtype=bool)
-            for state in reversed(tree.states(words, starts)):
-                open_ = ~done & ~np.isnan(rest[state])
-                found = seen(state, words)
-                hit = open_ & ~np.isnan(found)
-                left += np.where(hit, found, np.where(open_, rest[state], 0.0))
-                done |= hit
-            left += np.where(done, 0.0, plain[words])
-            total_of = lambda x: np.add.reduceat(x, starts) if len(starts) else x
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes), pa.array(total_of((words > 0).astype(np.int64))),
-                 pa.array(total_of(base[words])), pa.array(total_of(left))], names=schema.names,
-            )
-
-    scored = numbered.select("row", id_col, "words").mapInArrow(score, schema)
-    rare = (
-        numbered.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-        .groupBy("row").agg(
-            F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),
-            F.sum(F.coalesce(F.log10("n") + scale, F.lit(math.log10(unseen)))).alias("score"),
-        )
-    )
-    added = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        id_col, "n_tokens",
-        added("n_common", "known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (added("common_base", "base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        added("common_score", "score").alias("score"),
-    )
+            for ids, arrays in zip(batch.column(0), batch.column(1).to_pylist()):
+                block = Block(arrays, *known)
+                n, sizes = block.run_counts(1), block.sizes
+                total_of = lambda x: pa.array(np.add.reduceat(x, block.starts))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.values, pa.array(sizes), total_of((n > 0).astype(np.int64)), pa.array(np.full(len(sizes), total)),
+                     total_of(np.log10(n + 1) - math.log10(total + distinct + 1)), total_of(np.log10(block.chances(depth)))], names=schema.names,
+                )
+
+    return blocks.select("ids", "arrays").mapInArrow(score, schema)

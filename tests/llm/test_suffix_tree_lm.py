@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlog.llm.suffix_tree_lm import score_documents
 
-SMALL = {"context_share": 0.01, "pair_share": 0.001, "common_share": 0.002, "divergence": 3.0}
+SMALL = {"divergence": 3.0}
 
 
 def _texts(n):
@@ -61,3 +61,17 @@ def test_without_training_or_documents(documents):
     got = score_documents(documents([(1, "a b")]), F.lit(False)).first()
     assert (got.n_tokens, got.n_known, got.train_tokens) == (3, 0, 0) and math.isfinite(got.score)
     assert score_documents(documents([]), F.lit(True)).count() == 0
+
+
+def test_rare_pairs_count_in_a_large_vocabulary(documents):
+    """A pair seen only a few times among thousands of words is learnt, and scored by its exact counts."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(30))) for i in range(1, 1000)]
+    rows += [(i, "polar bear") for i in range(1001, 1007)] + [(2000, "polar bear")]
+    got = {r.doc_id: r for r in score_documents(documents(rows), F.col("doc_id") < 2000).collect()}[2000]
+    seen = Counter(w for i, t in rows if i < 2000 for w in [*t.split(), "\n"])
+    total, once = seen.total(), sum(n == 1 for n in seen.values())
+    alone = lambda w: seen[w] * (1 - max(once, 1) / (total + 1)) / total
+    bear, end = (6 + 5 * alone("bear")) / (6 + 5), (6 + 5 * alone("\n")) / (6 + 5)
+    # Two words before the end predict no better than one, so they are no state.
+    assert got.score == pytest.approx(math.log10(alone("polar") * bear * end))
