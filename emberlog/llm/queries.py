@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.llm.decontamination import find_benchmark_passages
+from emberlog.llm.exact_dedup import exact_duplicates
 from emberlog.llm.line_dedup import drop_repeated_runs
 from emberlog.llm.packing import pack_documents
 from emberlog.llm.personal_data import KINDS, find_personal_data
@@ -129,3 +130,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which piece of which document lies where in sequences of 1,024 tokens."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), end_id=0, length=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts, of which the newest document stays."""
+    found = exact_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", F.col("newest").alias("keep_id"), F.col("copies").alias("group_size"),
+        F.col("doc_id").eqNullSafe(F.col("newest")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
+    )
