@@ -45,11 +45,11 @@ def _expected(rows):
 
 
 def _proved(spark, rows, now=None):
-    docs = spark.createDataFrame([(i, g, t, 1, "x") for i, g, t in rows], "doc_id long, lang string, text string, pos int, tree string")
+    docs = spark.createDataFrame([(i, g, t, 1, "x") for i, g, t in rows], "doc_id long, lang string, text string, pos int, node string")
     leaves = docs.select("*", leaf_digest(F.col("doc_id"), F.col("text")).alias("leaf"))
     if now is not None:
         leaves = leaves.withColumn("now", now)
-    return prove(*build_manifest(leaves), now_col="leaf" if now is None else "now")
+    return prove(build_manifest(leaves), now_col="leaf" if now is None else "now")
 
 
 def _texts(df):
@@ -57,14 +57,14 @@ def _texts(df):
     return sorted((tuple(r) for r in df.select("doc_id", *hexed).collect()), key=str)
 
 
-@pytest.mark.parametrize("sizes", [{"en": 1}, {"en": 64, None: 65, "": 2}, {"é": 130, "z": 4100, "=": 3}])
+@pytest.mark.parametrize("sizes", [{"en": 1}, {"en": 512, None: 513, "": 2}, {"é": 1030, "z": 4100, "=": 3}])
 def test_equals_a_plain_tree(spark, sizes):
     rows = [(i * 3 % 5003, g, f"text {i}") for g, n in sizes.items() for i in range(n)]
     assert _texts(_proved(spark, rows)) == _expected(rows)
 
 
 def test_many_groups(spark):
-    rows = [(i, f"g{i % 150}", "same") for i in range(400)]
+    rows = [(i, f"g{i % 600}", "same") for i in range(1000)]
     assert _texts(_proved(spark, rows)) == _expected(rows)
 
 
