@@ -78,7 +78,7 @@ def trailing_counts(
     probes: DataFrame | None = None,
     emit_arrivals: bool = True,
     bounds: Sequence[float] | None = None,
-    carried: DataFrame | None = None,
+    earlier: DataFrame | None = None,
     materialize: bool = True,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -108,10 +108,11 @@ def trailing_counts(
         Bucket cut points on the clock in microseconds (see
         :func:`emberlog.operators.prefix.bucket_bounds`).  When omitted, the
         events are range-partitioned on their full order.
-    carried:
-        Hits that arrived before all of ``arrivals`` and may still be live:
-        columns ``group + ['expire_us', 'hits']`` for the single entry of
-        ``hits``.  Used by the streaming job to carry window state.
+    earlier:
+        Records that arrived before all of ``arrivals``, with the columns that
+        ``hits`` and ``group`` read.  Their hits count as long as they live, but
+        they are not evaluated again.  Used by the streaming jobs to carry
+        window state.
     materialize:
         Checkpoint the narrow staged rows (clock, tie-breakers, hit flags and
         payload) to the shared checkpoint folder, so that the sweep, the
@@ -135,13 +136,17 @@ def trailing_counts(
         )
         for n, (pred, win) in hits.items()
     }
-    staged = arrivals.select(
-        *carry,
-        now.alias("__t"),
-        *[live[n].alias(f"__h_{n}") for n in names],
-        *[(_micros(F.col(event_time)) + F.lit(_window_micros(win))).alias(f"__x_{n}")
-          for n, (_pred, win) in hits.items()],
-    )
+
+    def flagged(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return df.select(
+            *columns,
+            now.alias("__t"),
+            *[live[n].alias(f"__h_{n}") for n in names],
+            *[(_micros(F.col(event_time)) + F.lit(_window_micros(win))).alias(f"__x_{n}")
+              for n, (_pred, win) in hits.items()],
+        )
+
+    staged = flagged(arrivals, carry)
     if materialize:
         shared_dir(arrivals.sparkSession)
         staged = staged.checkpoint(eager=True)
@@ -163,28 +168,18 @@ def trailing_counts(
                 F.col(clock),
             )
         )
-    if carried is not None:
-        if len(names) != 1:
-            raise ValueError("carried window state supports exactly one hit count")
-        n = names[0]
+    if earlier is not None:
+        before = flagged(earlier, group)
         parts.append(
-            carried.select(
+            before.groupBy(*group).agg(*[F.count_if(f"__h_{n}").alias(f"__d_{n}") for n in names]).select(
                 *group,
                 F.lit(-(2**62)).alias("__t"),
                 F.lit(0).alias("__ph"),
                 F.lit(False).alias("__probe"),
-                F.col("hits").cast("long").alias(f"__d_{n}"),
-            )
-        )
-        parts.append(
-            carried.select(
-                *group,
-                F.col("expire_us").cast("long").alias("__t"),
-                F.lit(2).alias("__ph"),
-                F.lit(False).alias("__probe"),
-                (-F.col("hits").cast("long")).alias(f"__d_{n}"),
+                *[f"__d_{n}" for n in names],
             )
         )
+        parts.append(_expiries(before, names, group))
     events = parts[0]
     for p in parts[1:]:
         events = events.unionByName(p, allowMissingColumns=True)

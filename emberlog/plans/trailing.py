@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.functions.levels import is_error, is_level_exact, is_level_ignore_case, type_key
-from emberlog.functions.render import trailing_alert_line, trailing_status_line
+from emberlog.functions.levels import is_error, type_key
+from emberlog.functions.render import trailing_alert_line, trailing_status_line, typed_alert_line
 from emberlog.operators.records import valid_records
+from emberlog.operators.rules import THRESHOLD, rule_firings, rule_hits, threshold
 from emberlog.operators.trailing import trailing_counts
 from emberlog.session import use_utc
 from emberlog.sources.tables import read_alert_rules, read_stored_logs, read_topic
 
 WINDOW_SECONDS = 300
-THRESHOLD = 10
 
 
 def arrival_ties():
@@ -54,12 +54,6 @@ def topic_error_counts(
     )
 
 
-def threshold(count_col: str, limit: int = THRESHOLD, inclusive: bool = True):
-    """The alert test: ``count >= limit`` when inclusive, else ``count > limit``."""
-    c = F.col(count_col)
-    return c >= F.lit(limit) if inclusive else c > F.lit(limit)
-
-
 def alerts_from_counts(
     counts: DataFrame,
     *,
@@ -161,8 +155,7 @@ def alerts_by_log_type(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     counts = counts_by_log_type(read_topic(spark, data_dir))
     line = trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), WINDOW_SECONDS)
-    typed = F.concat(line, F.lit(" Type: "), F.coalesce(F.col("type_key"), F.lit("NULL")))
-    return counts.where(threshold("error_count")).withColumn("alert_message", typed)
+    return counts.where(threshold("error_count")).withColumn("alert_message", typed_alert_line(line, "type_key"))
 
 
 PATTERN = "(?i)declined|timed out"
@@ -191,23 +184,6 @@ def pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 RULES_PER_PASS = 64
 
 
-def rule_hits(rules: list[dict]) -> dict:
-    """Hit predicates for trailing rules, keyed ``rule_<id>``."""
-    out = {}
-    for r in rules:
-        level = r["log_level"]
-        test = (
-            is_level_ignore_case(F.col("log_level"), level) if r["ignore_case"]
-            else is_level_exact(F.col("log_level"), level)
-        )
-        if r["log_type"] is not None:
-            test = test & F.coalesce(F.upper(F.col("log_type")) == F.lit(r["log_type"].upper()), F.lit(False))
-        if r["pattern"] is not None:
-            test = test & F.coalesce(F.col("message").rlike(r["pattern"]), F.lit(False))
-        out[f"rule_{r['rule_id']}"] = (test, int(r["window_seconds"]))
-    return out
-
-
 def evaluate_rules(topic: DataFrame, rules_df: DataFrame) -> DataFrame:
     """Where each enabled trailing rule fires: one row per (rule, record).
 
@@ -234,20 +210,7 @@ def _fired(topic: DataFrame, rules: list[dict]) -> DataFrame:
         order=arrival_ties(),
         keep=("kafka_partition", "kafka_offset", "kafka_time"),
     )
-    fired = []
-    for r in rules:
-        name = f"rule_{r['rule_id']}"
-        fires = threshold(name, int(r["threshold"]), bool(r["inclusive"]))
-        fired.append(F.when(fires, F.struct(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"),
-                                            F.col(name).alias("match_count"))))
-    exploded = counted.select(
-        "kafka_partition", "kafka_offset", "kafka_time",
-        F.explode(F.filter(F.array(*fired), lambda x: x.isNotNull())).alias("f"),
-    )
-    return exploded.select(
-        F.col("f.rule_id").alias("rule_id"), "kafka_partition", "kafka_offset",
-        F.col("kafka_time").alias("evaluated_at"), F.col("f.match_count").alias("match_count"),
-    )
+    return rule_firings(counted.withColumnRenamed("kafka_time", "evaluated_at"), rules, ("kafka_partition", "kafka_offset", "evaluated_at"))
 
 
 def rule_table_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,23 +2,13 @@
 
 Spark rejects ordered windows on streams, and a per-key state function would
 push an unkeyed stream through one task.  Instead each micro-batch runs the
-table operator :func:`emberlog.operators.trailing.trailing_counts`, which is
-distributed, over the records whose turn has come.
-
-Records are evaluated in arrival order (broker time, partition, offset), but a
-micro-batch may hold newer records of one partition than of another.  A record
-therefore waits until every partition has passed its broker time, and
-:func:`finish_trailing_alerts` evaluates those still waiting when a bounded run
-has ended.  What a later batch needs is written per batch id under the query's
-checkpoint folder: the waiting records, how far each partition has come, and
-the errors that may still count, one row per expiry instant.  A re-run batch
-starts from the same state and overwrites its own outputs, so the results across
-stops and restarts equal the table answer.
+table operator, which is distributed, over the records whose turn has come; see
+:mod:`emberlog.streaming.window_state`.  The results across stops and restarts
+equal the table answer.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,80 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.functions.levels import is_error
 from emberlog.functions.payloads import decode_payload, validate_logs
-from emberlog.functions.render import trailing_alert_line
-from emberlog.operators.prefix import DEFAULT_ROWS_PER_BUCKET, bucket_bounds
-from emberlog.operators.trailing import trailing_counts
-from emberlog.sources.store import batch_folder, write_batch
+from emberlog.functions.render import trailing_alert_line, typed_alert_line
+from emberlog.sources.store import write_batch
+from emberlog.streaming.window_state import COORDS, ROWS_PER_BUCKET, WindowState
 
-COORDS = ("kafka_partition", "kafka_offset")
-RECORD = "kafka_partition int, kafka_offset long, kafka_time timestamp, timestamp timestamp, hit boolean"
-# Kinds of state rows: a record that waits, a partition's latest broker time, errors that expire together.
-WAITING, PARTITION, WINDOW = "waiting", "partition", "window"
 
+def _writer(out: str, keys: tuple[str, ...], window_seconds: int, threshold: int):
+    """Write evaluated records: first their alert lines, then their counts."""
+    def write(counted: DataFrame, number: int) -> None:
+        counts = counted.persist()
+        line = trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), window_seconds)
+        lines = counts.where(F.col("error_count") >= threshold).select(typed_alert_line(line, *keys).alias("value"))
+        write_batch(lines, f"{out}/alert_lines", number, "text")
+        write_batch(counts, f"{out}/counts", number)
+        counts.unpersist()
 
-def _state_dir(checkpoint: str) -> str:
-    return checkpoint.rstrip("/") + "/window_state"
-
-
-def _state_schema(group: tuple[str, ...]) -> T.StructType:
-    keys = "".join(f", `{k}` string" for k in group)
-    return T.StructType.fromDDL(f"kind string, {RECORD}, expire_us long, hits long{keys}")
-
-
-def _last_part(batch_id: int) -> int:
-    """The output folder number of records that still waited after ``batch_id`` when a run was finished."""
-    return -1 - batch_id
-
-
-def _window(records: DataFrame, group: tuple[str, ...], window_seconds: int) -> DataFrame:
-    """Window state rows for the errors among ``records``."""
-    expire = F.unix_micros("timestamp") + F.lit(int(window_seconds) * 1_000_000)
-    return records.where("hit").select(*group, expire.alias("expire_us"), F.lit(1).cast("long").alias("hits"))
-
-
-def _state_after(
-    spark: SparkSession, out: str, checkpoint: str, batch_id: int, group: tuple[str, ...], window_seconds: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(waiting records, latest time by partition, window) that ``batch_id`` left behind."""
-    schema = _state_schema(group)
-    if batch_id < 0:
-        state = spark.createDataFrame([], schema)
-    else:
-        state = spark.read.schema(schema).parquet(batch_folder(_state_dir(checkpoint), batch_id))
-    waiting = state.where(F.col("kind") == WAITING).drop("kind", "expire_us", "hits")
-    reached = state.where(F.col("kind") == PARTITION).select("kafka_partition", "kafka_time")
-    window = state.where(F.col("kind") == WINDOW).select(*group, "expire_us", "hits")
-    try:
-        spark.read.parquet(batch_folder(f"{out}/counts", _last_part(batch_id)))
-    except AnalysisException:
-        return waiting, reached, window
-    # The run was finished after that batch: nothing waits any more.
-    return waiting.where(F.lit(False)), reached, window.unionByName(_window(waiting, group, window_seconds))
-
-
-def _write_counts(
-    records: DataFrame, window: DataFrame, out: str, batch_id: int, *,
-    group: tuple[str, ...], window_seconds: int, threshold: int, bounds: list[float],
-) -> None:
-    """Evaluate ``records`` after the errors in ``window``; write their alert lines, then their counts."""
-    counts = trailing_counts(
-        records,
-        clock="kafka_time",
-        event_time="timestamp",
-        hits={"error_count": (F.col("hit"), window_seconds)},
-        order=(F.col("kafka_partition"), F.col("kafka_offset")),
-        group=group,
-        bounds=bounds,
-        carried=window,
-        materialize=False,
-        keep=("kafka_partition", "kafka_offset", "kafka_time"),
-    ).select(*COORDS, *group, F.col("kafka_time").alias("evaluated_at"), "error_count").persist()
-    lines = counts.where(F.col("error_count") >= threshold).select(
-        trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), window_seconds).alias("value")
-    )
-    write_batch(lines, f"{out}/alert_lines", batch_id, "text")
-    write_batch(counts, f"{out}/counts", batch_id)
-    counts.unpersist()
+    return write
 
 
 def start_trailing_alerts(
@@ -112,18 +44,15 @@ def start_trailing_alerts(
     partitions: int | None = None,
     idle_seconds: int | None = None,
     trigger: dict | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     by: dict[str, Column] | None = None,
     hit: Column | None = None,
 ) -> StreamingQuery:
     """Evaluate the trailing error count after every arriving record of a topic stream.
 
-    ``partitions`` is the topic's number of partitions: nothing is evaluated
-    before each has delivered a record.  By default only those seen so far are
-    waited for.  A partition that falls silent holds the others back; with
-    ``idle_seconds`` it does so only until it is that far behind the newest
-    record.  Records that come after their turn are counted against the errors
-    known by then, and change no count already written.
+    ``partitions`` (the topic's number of partitions) and ``idle_seconds`` say how
+    long records wait for others that may come before them; see
+    :class:`emberlog.streaming.window_state.WindowState`.
 
     ``by`` optionally keeps separate counts per key, as ``name -> string
     Column`` over the valid record (for example the normalised log type); a
@@ -135,65 +64,23 @@ def start_trailing_alerts(
 
     * ``counts``      - kafka_partition, kafka_offset, the ``by`` keys, evaluated_at,
       error_count (alert rows are the counts at or above the threshold, see
-      :func:`read_alerts`, which reads unkeyed counts);
+      :func:`read_alerts`);
     * ``alert_lines`` - the alert messages as text lines;
     * ``quarantine``  - rejected records with payload and reason.
     """
     text = raw.select(*COORDS, "kafka_time", decode_payload(F.col("value")).alias("payload"))
-    keys = dict(by or {})
-    group = tuple(keys)
     out = out_dir.rstrip("/")
-    is_hit = F.coalesce(hit if hit is not None else is_error(F.col("log_level")), F.lit(False))
-
-    def turn(latest: list) -> int | None:
-        """The broker time, in microseconds, before which every record has arrived."""
-        times = [r.time for r in latest if r.kafka_partition is not None and r.time is not None]
-        complete = times and len(times) >= (partitions or 0)
-        passed = [min(times)] if complete else []
-        if times and idle_seconds is not None:
-            passed.append(max(times) - idle_seconds * 1_000_000)
-        return max(passed, default=None)
+    window = WindowState(
+        checkpoint, {"error_count": (hit if hit is not None else is_error(F.col("log_level")), window_seconds)},
+        _writer(out, tuple(by or ()), window_seconds, threshold),
+        keys=by, partitions=partitions, idle_seconds=idle_seconds, rows_per_bucket=rows_per_bucket,
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        waiting, reached, window = _state_after(spark, out, checkpoint, batch_id - 1, group, window_seconds)
         checked = validate_logs(batch, "payload", COORDS + ("kafka_time",)).persist()
         try:
-            seen = checked.select("kafka_partition", "kafka_time", F.lit(1).alias("n")).unionByName(
-                reached.withColumn("n", F.lit(0))
-            )
-            latest = seen.groupBy("kafka_partition").agg(
-                F.unix_micros(F.max("kafka_time")).alias("time"), F.sum("n").alias("n")
-            ).collect()
-            write_batch(
-                checked.where(~F.col("valid")).select(*COORDS, "payload", F.col("reject_reason").alias("reason")),
-                f"{out}/quarantine", batch_id,
-            )
-            records = waiting.unionByName(checked.where("valid").select(
-                *COORDS, "kafka_time", "timestamp", is_hit.alias("hit"),
-                *[expr.cast("string").alias(k) for k, expr in keys.items()],
-            ))
-            until = F.lit(turn(latest)).cast("long")
-            # Records without a broker time come before all others.
-            due = F.col("kafka_time").isNull() | F.coalesce(F.unix_micros("kafka_time") < until, F.lit(False))
-            ready = records.where(due)
-            large = sum(r.n for r in latest) > rows_per_bucket
-            _write_counts(
-                ready, window, out, batch_id, group=group, window_seconds=window_seconds, threshold=threshold,
-                bounds=bucket_bounds(ready, F.unix_micros("kafka_time"), rows_per_bucket=rows_per_bucket) if large else [],
-            )
-            # Later records are evaluated at or after ``until``, so errors that expire before it are done with.
-            known = window.unionByName(_window(ready, group, window_seconds))
-            live = known.where(F.coalesce(F.col("expire_us") >= until, F.lit(True)))
-            state = (
-                live.groupBy(*group, "expire_us").agg(F.sum("hits").alias("hits")).withColumn("kind", F.lit(WINDOW))
-                .unionByName(records.where(~due).withColumn("kind", F.lit(WAITING)), allowMissingColumns=True)
-                .unionByName(
-                    seen.groupBy("kafka_partition").agg(F.max("kafka_time").alias("kafka_time")).withColumn("kind", F.lit(PARTITION)),
-                    allowMissingColumns=True,
-                )
-            )
-            write_batch(state.select(*_state_schema(group).fieldNames()), _state_dir(checkpoint), batch_id)
+            write_quarantine(checked, f"{out}/quarantine", batch_id)
+            window.take(checked, batch_id)
         finally:
             checked.unpersist()
 
@@ -205,6 +92,11 @@ def start_trailing_alerts(
     return writer.start()
 
 
+def write_quarantine(checked: DataFrame, path: str, batch_id: int) -> None:
+    """Set a micro-batch's rejected records aside, with payload and reason."""
+    write_batch(checked.where(~F.col("valid")).select(*COORDS, "payload", F.col("reject_reason").alias("reason")), path, batch_id)
+
+
 def finish_trailing_alerts(
     spark: SparkSession,
     out_dir: str,
@@ -220,15 +112,10 @@ def finish_trailing_alerts(
     run (``by``: the names of its keys).  A later run goes on from there, and
     calling it twice changes nothing.
     """
-    out, group = out_dir.rstrip("/"), tuple(by)
-    batches = spark.read.schema("batch_id long").parquet(_state_dir(checkpoint))
-    last = batches.agg(F.max("batch_id")).first()[0]
-    waiting, _, window = _state_after(spark, out, checkpoint, last, group, window_seconds)
-    if not waiting.isEmpty():
-        _write_counts(
-            waiting, window, out, _last_part(last), group=group, window_seconds=window_seconds, threshold=threshold,
-            bounds=bucket_bounds(waiting, F.unix_micros("kafka_time")),
-        )
+    WindowState(
+        checkpoint, {"error_count": (F.lit(False), window_seconds)},
+        _writer(out_dir.rstrip("/"), tuple(by), window_seconds, threshold), keys={k: F.col(k) for k in by},
+    ).finish(spark)
 
 
 COUNTS_SCHEMA = T.StructType([
@@ -239,16 +126,16 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def read_counts(spark, out_dir: str) -> DataFrame:
+def read_counts(spark, out_dir: str, *, by: tuple[str, ...] = ()) -> DataFrame:
     """Every trailing count the stream wrote, across all runs."""
+    keys = [T.StructField(k, T.StringType()) for k in by]
     return spark.read.schema(
-        T.StructType(list(COUNTS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+        T.StructType([*COUNTS_SCHEMA.fields[:2], *keys, *COUNTS_SCHEMA.fields[2:], T.StructField("batch_id", T.LongType())])
     ).parquet(out_dir.rstrip("/") + "/counts").drop("batch_id")
 
 
-def read_alerts(spark, out_dir: str, *, threshold: int = 10, window_seconds: int = 300) -> DataFrame:
+def read_alerts(spark, out_dir: str, *, threshold: int = 10, window_seconds: int = 300, by: tuple[str, ...] = ()) -> DataFrame:
     """Alert rows of the stream: counts at or above ``threshold`` with their alert line."""
-    counts = read_counts(spark, out_dir)
-    return counts.where(F.col("error_count") >= threshold).withColumn(
-        "alert_message", trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), window_seconds)
-    )
+    counts = read_counts(spark, out_dir, by=by)
+    line = trailing_alert_line(F.col("error_count"), F.col("evaluated_at"), window_seconds)
+    return counts.where(F.col("error_count") >= threshold).withColumn("alert_message", typed_alert_line(line, *by))
