@@ -181,6 +181,39 @@ def validate_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...
     ])
 
 
+# An object in an array of its own.
+WRAPPED_PATTERN = r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*\z"
+# Lenient time with T for the space, and with a fraction, a Z or both after it.
+LOOSE_TIME_PATTERN = r"^([0-9-]+)[ T]([0-9:]+)(?:\.[0-9]+)?Z?\z"
+# Seconds of the first instant of year 1 and the last of year 9999, UTC.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def repair_logs(df: DataFrame, text_col: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse payloads that strict validation rejects for a known fault.
+
+    Accepted are single quotes, one object wrapped in an array, a timestamp as a
+    whole number of seconds since 1970, and one with ``T``, a fraction (dropped)
+    or ``Z``.  Returns ``keep``, ``repaired`` and the log columns, null where the
+    payload stays unreadable.  The timestamp is read as a VARIANT, which tells a number from its text.
+    """
+    fields = [T.StructField("timestamp", T.VariantType()) if f.name == "timestamp" else f for f in WIRE_SCHEMA]
+    inner = F.regexp_extract(text_col, WRAPPED_PATTERN, 1)
+    both = df.select(*keep, F.col(text_col).alias("__plain"), F.when(F.col(text_col).rlike(WRAPPED_PATTERN), inner).alias("__inner"))
+    both = with_one_object(both, F.col("__plain"), "__a", T.StructType(fields), PERMISSIVE_JSON, (*keep, "__inner"))
+    both = with_one_object(both, F.col("__inner"), "__b", T.StructType(fields), PERMISSIVE_JSON, (*keep, "__a"))
+    found = both.select(*keep, F.coalesce("__a", "__b").alias("__w"))
+    stamp, kind = F.col("__w.timestamp"), F.schema_of_variant(F.col("__w.timestamp"))
+    seconds, text = F.try_variant_get(stamp, "$", "bigint"), F.try_variant_get(stamp, "$", "string")
+    plain = F.concat(F.regexp_extract(text, LOOSE_TIME_PATTERN, 1), F.lit(" "), F.regexp_extract(text, LOOSE_TIME_PATTERN, 2))
+    time = F.when((kind == "BIGINT") & seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds)).when(
+        kind == "STRING", lenient_wire_time(plain)
+    )
+    timed = _fields_once(found, keep, [F.col("__w").alias("__w"), time.alias("timestamp")])
+    good = F.col("timestamp").isNotNull()
+    return timed.select(*keep, good.alias("repaired"), *[F.when(good, F.col(f"__w.{c}")).alias(c) for c in LOG_COLUMNS[:3]], "timestamp")
+
+
 def encode_logs(df: DataFrame) -> DataFrame:
     """Encode stored log rows as one JSON object each (column ``value``).
 

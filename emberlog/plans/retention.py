@@ -18,7 +18,7 @@ from emberlog.sources.tables import read_stored_logs
 from emberlog.streaming.pipeline import load_day_store
 
 
-def _fresh_store(spark: SparkSession, data_dir: str, job: str) -> str:
+def fresh_store(spark: SparkSession, data_dir: str, job: str) -> str:
     """Load the given log store into a new day-partitioned table; returns its name."""
     database = f"emberlog_{job}_{uuid.uuid4().hex[:8]}"
     create_database(spark, database, run_dir(spark, job))
@@ -30,7 +30,7 @@ def _fresh_store(spark: SparkSession, data_dir: str, job: str) -> str:
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table after deleting rows older than one day before a given time (NULL timestamps kept)."""
     use_utc(spark)
-    table = _fresh_store(spark, data_dir, "retention")
+    table = fresh_store(spark, data_dir, "retention")
     purge_day_store(spark, table, RETENTION_AS_OF, RETENTION_DAYS)
     return read_day_store(spark, table)
 
@@ -38,7 +38,7 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_purge_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day partition left after purging the day-partitioned store."""
     use_utc(spark)
-    table = _fresh_store(spark, data_dir, "retention_days")
+    table = fresh_store(spark, data_dir, "retention_days")
     purge_day_store(spark, table, RETENTION_AS_OF, RETENTION_DAYS)
     return day_row_counts(spark, table)
 

@@ -99,6 +99,11 @@ def _partitions(spark: SparkSession, table: str) -> list[tuple[date | None, int]
     return out
 
 
+def next_backfill(spark: SparkSession, table: str) -> int:
+    """A batch number that no rows of the table have, below those of streams and loads."""
+    return min([LOADED, *[batch for _, batch in _partitions(spark, table)]]) - 1
+
+
 def purge_day_store(spark: SparkSession, table: str, as_of: datetime, days: int = 1) -> None:
     """Delete rows stamped before ``as_of - days`` from the day-partitioned table.
 
