@@ -20,6 +20,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlog.llm.bitmap import with_chance
 from emberlog.llm.storage import stored
 
 
@@ -35,11 +36,12 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     lines = (
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
         .select("id", "version", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), words.alias("words"))
-        .where("words > 0").dropDuplicates(["id", "version", "at"])
+        .where("words > 0")
     )
-    # Numbers from monotonically_increasing_id have no gaps within a partition, and a document lies in one.
-    ordered = stored(lines, "lines").repartitionByRange("id").sortWithinPartitions("id", "version", "at")
-    placed = stored(ordered.withColumn("place", F.monotonically_increasing_id()), "placed-lines")
+    # A document lies in one range, so repeats go, and lines are numbered and summed, without another shuffle.
+    ranges = stored(lines, "lines").repartitionByRange("id").dropDuplicates(["id", "version", "at"])
+    # Numbers from monotonically_increasing_id have no gaps within a partition.
+    placed = ranges.sortWithinPartitions("id", "version", "at").withColumn("place", F.monotonically_increasing_id())
     doc = Window.partitionBy("id", "version")
     upto = F.sum("words").over(doc.orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
     return placed.withColumn("doc", F.min("place").over(doc)).withColumn("upto", upto).withColumn("before", upto - F.col("words"))
@@ -48,7 +50,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def later_copies(docs: DataFrame, *, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines to delete: (``id``, ``version`` of the text, ``deleted`` line numbers from 0, in order)."""
     lines = stored(_lines(docs, id_col, text_col), "numbered-lines")
-    found = lines.join(_ranks(lines, ["h1", "h2"], "rank0"), ["h1", "h2"]).select("doc", "place", "before", "upto", "rank0")
+    repeated = _ranks(lines, ["h1", "h2"], "rank0")
+    found = with_chance(lines, repeated, "h1", "h2").where("__chance").join(repeated, ["h1", "h2"]).select("doc", "place", "before", "upto", "rank0")
     # All lines of a repeated run are repeated, so only unbroken stretches of those go on, each like a document.
     found = found.withColumn("doc", F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place")))
     whole = Window.partitionBy("doc")
@@ -106,7 +109,10 @@ def drop_repeated_runs(docs: DataFrame, *, min_words: int = 50, id_col: str = "d
     copies = copies.select(F.struct("id", "version").alias("__of"), F.col("deleted").alias("__deleted"))
     whole = docs.withColumn("__of", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")))
     # Lines and cuts are columns of their own, so Spark computes them once per text and not once per piece.
-    split = whole.join(copies, "__of", "left").withColumn("__lines", F.when(F.col("__deleted").isNotNull(), F.split(text_col, "\n")))
+    # Only texts that may lose lines are shuffled to meet them.
+    whole = with_chance(whole, copies, "__of")
+    met = whole.where("__chance").join(copies, "__of", "left")
+    split = met.unionByName(whole.where("NOT __chance"), allowMissingColumns=True).withColumn("__lines", F.when(F.col("__deleted").isNotNull(), F.split(text_col, "\n")))
     split = split.withColumn("__cuts", F.concat(F.array(F.lit(-1)), "__deleted", F.array(F.size("__lines"))))
     cut = lambda i: F.get("__cuts", i)
     between = F.transform(F.sequence(F.lit(1), F.size("__deleted") + 1), lambda i: F.slice("__lines", cut(i - 1) + 2, cut(i) - cut(i - 1) - 1))
