@@ -104,7 +104,8 @@ class WindowState:
         raise FileNotFoundError(f"{self.folder} lacks the state after micro-batch {batch_id}")
 
     def _save(self, spark: SparkSession, progress: Progress, number: int) -> None:
-        write_batch(spark.createDataFrame([(json.dumps(asdict(progress)),)], "value string").coalesce(1), f"{self.folder}/progress", number, "text")
+        row = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(progress))).alias("value"))
+        write_batch(row, f"{self.folder}/progress", number, "text")
 
     def _records(self, spark: SparkSession, progress: Progress, upto: int) -> DataFrame:
         """The snapshot and the records of the micro-batches since, before ``upto``."""
