@@ -1,24 +1,25 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts are indexed by all their words.  TF-IDF weights are multiplied
-by how surely a word tells the two labels apart, so a few insults outweigh a
-common topic, and rare words of a small language still count.  A document's
-nearest examples by exact cosine similarity vote for its score, near ones with
-more weight, and are returned as evidence.
+Words that occur in toxic examples far more often than chance allows make up
+the vocabulary.  Every text becomes a TF-IDF vector over it; labelled texts
+with equal vectors are one profile.  A block-max inverted index finds a text's
+nearest profiles by exact cosine similarity.  They vote for its score, near
+ones with more weight, and are returned as evidence.  How often such votes were
+right on the labelled texts turns them into probabilities.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from hashlib import blake2b
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,9 @@ from emberlog.llm.storage import stored
 
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 
+Counts = tuple[tuple[int, int], ...]
+"""Ascending term numbers, each with how often the text holds the term."""
+
 
 def words_of(text: bytes) -> list[bytes]:
     """Words of a UTF-8 text: ASCII letters and digits (A-Z lower-cased) and everything beyond ASCII."""
@@ -35,124 +39,162 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 @dataclass
-class Search:
-    """Nearest examples by cosine over sparse unit vectors, exact.
+class BlockMaxIndex:
+    """Nearest profiles by exact cosine similarity of TF-IDF vectors.
 
-    Words in at least a sixteenth of the examples have a full row of weights;
-    the others list the examples that hold them.
+    A term's postings list the profiles that hold it, cut at every ``block``
+    profiles.  Each piece keeps its largest weight, so the sum over a query's
+    terms bounds every score in a block.  Blocks are read from the best bound
+    down until none can reach the nearest ones found.
     """
 
-    terms: dict[bytes, int]
-    weights: np.ndarray
-    first: np.ndarray  # by term: where its list begins
-    at: np.ndarray
-    listed: np.ndarray
-    row: np.ndarray  # by term: its full row, -1 without one
-    rows: np.ndarray
+    idf: np.ndarray
+    postings: list[dict[int, tuple[float, np.ndarray, np.ndarray]]]  # by term and block: largest weight, places, weights
     size: int
+    block: int
+    blocks_read: int = 0
 
     @classmethod
-    def build(cls, terms: dict[bytes, int], weights: np.ndarray, examples: Iterable[dict[bytes, int]]) -> Search:
-        found, size = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))], 0
-        for counts in examples:
-            numbers, values = cls._unit(terms, weights, counts)
-            found.append((numbers, values, np.full(len(numbers), size)))
-            size += 1
-        numbers, values, at = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(numbers, kind="stable")
-        numbers, values, at = numbers[order], values[order], at[order]
-        held = np.bincount(numbers, minlength=len(terms))
-        common = np.flatnonzero(held * 16 >= max(size, 1))
-        row = np.full(len(terms), -1)
-        row[common] = np.arange(len(common))
-        rows, full = np.zeros((len(common), size), dtype=np.float32), row[numbers] >= 0
-        rows[row[numbers[full]], at[full]] = values[full]
-        held[common] = 0
-        return cls(terms, weights, np.concatenate([[0], np.cumsum(held)]), at[~full], values[~full], row, rows, size)
+    def build(cls, idf: np.ndarray, profiles: Sequence[Counts], block: int = 64) -> BlockMaxIndex:
+        """Index ``profiles``; neighbours in their order should be alike, so that bounds are tight."""
+        pieces: list[dict[int, list[tuple[int, float]]]] = [{} for _ in idf]
+        for i, counts in enumerate(profiles):
+            for term, weight in cls._unit(idf, counts):
+                pieces[term].setdefault(i // block, []).append((i % block, weight))
+        postings = [
+            {b: (max(w for _, w in found), np.array([i for i, _ in found], np.int32), np.array([w for _, w in found])) for b, found in by_block.items()}
+            for by_block in pieces
+        ]
+        return cls(idf, postings, len(profiles), block)
 
     @staticmethod
-    def _unit(terms: dict[bytes, int], weights: np.ndarray, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and weights of the known words, as a vector of length one."""
-        known = [(terms[w], n) for w, n in counts.items() if w in terms]
-        numbers, n = np.array(known, dtype=np.int64).reshape(-1, 2).T
-        values = (1 + np.log(n)) * weights[numbers]
-        numbers, values = numbers[values > 0], values[values > 0]
-        return numbers, values / math.sqrt(values @ values) if len(values) else values
-
-    def nearest(self, counts: dict[bytes, int], k: int) -> list[tuple[float, int]]:
-        """The ``k`` most similar examples with similarity above zero; ties go to the earlier example."""
-        numbers, values = self._unit(self.terms, self.weights, counts)
-        row = self.row[numbers]
-        scores = (values[row >= 0].astype(np.float32) @ self.rows[row[row >= 0]]).astype(np.float64)
-        numbers, values = numbers[row < 0], values[row < 0]
-        first, sizes = self.first[numbers], self.first[numbers + 1] - self.first[numbers]
-        listed = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        scores += np.bincount(self.at[listed], self.listed[listed] * np.repeat(values, sizes), self.size)
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        best = np.flatnonzero((scores > 0) & (scores >= least))
-        best = best[np.argsort(-scores[best], kind="stable")][:k]
-        return list(zip(scores[best].tolist(), best.tolist()))
-
-
-def _counted(rows: DataFrame) -> DataFrame:
-    """Word counts of each ``text`` (binary) beside the other columns.
-
-    ``digest`` stands for all the counts together, which copies of a text share.
+    def _unit(idf: np.ndarray, counts: Counts) -> list[tuple[int, float]]:
+        weights = [(t, (1 + math.log(n)) * float(idf[t])) for t, n in counts]
+        norm = math.sqrt(math.fsum(w * w for _, w in weights))
+        return [(t, w / norm) for t, w in weights]
+
+    def nearest(self, counts: Counts, k: int) -> list[tuple[float, int]]:
+        """The ``k`` most similar profiles that share a term; ties go to the earlier profile."""
+        query = self._unit(self.idf, counts)
+        bounds: dict[int, float] = {}
+        for term, weight in query:
+            for b, (largest, _, _) in self.postings[term].items():
+                bounds[b] = bounds.get(b, 0.0) + weight * largest
+        best: list[tuple[float, int]] = []  # a heap with the least similar, latest profile first
+        for b, bound in sorted(bounds.items(), key=lambda x: (-x[1], x[0])):
+            if len(best) == k and bound < best[0][0] - 1e-9:
+                break
+            self.blocks_read += 1
+            scores = np.zeros(self.block)
+            for term, weight in query:
+                if b in self.postings[term]:
+                    _, places, weights = self.postings[term][b]
+                    scores[places] += weight * weights
+            # Sums of the same products differ in their last digits; rounding lets true ties tie.
+            for i in np.flatnonzero(scores):
+                found = (round(float(scores[i]), 12), -(b * self.block + int(i)))
+                if len(best) < k:
+                    heapq.heappush(best, found)
+                else:
+                    heapq.heappushpop(best, found)
+        return [(score, -i) for score, i in sorted(best, reverse=True)]
+
+
+def _telling_words(examples: DataFrame, by_chance: float) -> list[str]:
+    """Words, in hexadecimal, that toxic ``examples`` (``text``, ``label``) hold more often than chance allows.
+
+    If labels were drawn at random, at most ``by_chance`` words would be expected to pass (Chernoff's bound).
     """
-    others = [f for f in rows.schema if f.name != "text"]
-    schema = T.StructType([
-        *others, T.StructField("digest", T.BinaryType()),
-        T.StructField("words", T.ArrayType(T.BinaryType())), T.StructField("counts", T.ArrayType(T.IntegerType())),
-    ])
-
-    def digest(counts: Counter) -> bytes:
-        return blake2b(b" ".join(b"%b %d" % x for x in sorted(counts.items())), digest_size=16).digest()
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [list(set(words_of(text.as_py()))) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(words, pa.list_(pa.binary()))], names=["label", "words"])
+
+    texts = stored(examples.select("label", "text").mapInArrow(distinct, "label int, words array<binary>"), "example-words")
+    toxic, total = texts.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    if toxic in (0, total):
+        return []
+    share = toxic / total
+    words = texts.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("held"), F.sum("label").alias("toxic"))
+    words = stored(words, "word-labels")
+    part = F.col("toxic") / F.col("held")
+    clean = F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - share))).otherwise(0.0)
+    surprise = F.col("held") * (part * F.log(part / share) + clean)
+    chosen = words.where((part > share) & (surprise > math.log(max(words.count(), 1) / by_chance)))
+    return [r[0] for r in chosen.select(F.hex("word").alias("word")).orderBy("word").collect()]
+
+
+def _counted(texts: DataFrame, words: list[str]) -> DataFrame:
+    """``texts`` with ``terms`` and ``counts`` (numbers of the known words and how often they occur) in place of ``text``."""
+    others = [f for f in texts.schema if f.name != "text"]
+    numbers = T.ArrayType(T.IntegerType())
+    schema = T.StructType([*others, T.StructField("terms", numbers), T.StructField("counts", numbers)])
+    known = {bytes.fromhex(w): i for i, w in enumerate(words)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(words_of(text.as_py())) for text in batch.column("text")]
+            found = [sorted(Counter(known[w] for w in words_of(text.as_py()) if w in known).items()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(f.name) for f in others], pa.array(map(digest, found), pa.binary()),
-                 pa.array([list(c) for c in found], pa.list_(pa.binary())),
-                 pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=schema.names,
+                [*[batch.column(f.name) for f in others],
+                 *[pa.array([[x[i] for x in counts] for counts in found], pa.list_(pa.int32())) for i in (0, 1)]], names=schema.names,
             )
 
-    return rows.mapInArrow(run, schema)
+    return texts.mapInArrow(run, schema)
 
 
-def _telling(held: np.ndarray, toxic: np.ndarray, examples: int, toxic_examples: int) -> np.ndarray:
-    """How surely each word tells the labels apart: the root of chi-squared on a 2 x 2 table.
+def _rising(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Isotonic regression: points of the rising curve that best fits ``toxic`` (0 or 1) over ``votes``."""
+    pools: list[list[float]] = []  # weight, toxic weight, weighted votes
+    for v in np.unique(votes):
+        at = votes == v
+        weight = float(weights[at].sum())
+        pools.append([weight, float(weights[at] @ toxic[at]), weight * float(v)])
+        while len(pools) > 1 and pools[-2][1] * pools[-1][0] >= pools[-1][1] * pools[-2][0]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    weight, held, summed = np.array(pools).T
+    return summed / weight, held / weight
 
-    ``held`` and ``toxic`` are how many examples, and toxic ones, hold the word.
-    A word of a single example always stands on one side, so it counts little.
-    """
-    clean_examples = examples - toxic_examples
-    if not toxic_examples or not clean_examples:
-        return np.zeros(len(held))
-    chi = examples * (toxic * float(examples) - held * float(toxic_examples)) ** 2 / (
-        float(toxic_examples) * clean_examples * held * np.maximum(examples - held, 1.0)
-    )
-    return np.sqrt(chi * (held - 0.9) / held)
-
-
-def _rarity(texts: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
-    """Inverse document frequency of each term over all ``texts``."""
-    shared = texts.sparkSession.sparkContext.broadcast(terms)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        found = np.zeros(len(known) + 1, dtype=np.int64)  # the last one counts all texts
-        for batch in batches:
-            for text in batch.column(0):
-                found[np.array([known[w] for w in set(words_of(text.as_py())) if w in known], dtype=np.int64)] += 1
-            found[-1] += len(batch)
-        at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["term", "n"])
 
-    counts = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    within = np.zeros(len(terms) + 1)
-    within[counts["term"].to_numpy()] = counts["n"].to_numpy()
-    return np.log((within[-1] + 1) / (within[:-1] + 1)) + 1
+@dataclass
+class _Voters:
+    """Labelled profiles, and what their votes are worth."""
+
+    index: BlockMaxIndex
+    keys: list  # by profile: one of its examples
+    held: np.ndarray  # by profile: number of clean and of toxic examples
+    silent: np.ndarray  # the same for examples without any term
+    worth: np.ndarray  # by label: how many labelled texts an example stands for
+    own: dict[int, list[int]]  # by digest of a text: labels it has as an example
+    place: dict[Counts, int]
+    neighbours: int
+    prior: float
+    curve: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+
+    def __post_init__(self) -> None:
+        self.near = lru_cache(1 << 16)(lambda counts: self.index.nearest(counts, self.neighbours + 1))
+
+    def __reduce__(self):
+        return _Voters, tuple(getattr(self, f) for f in self.__dataclass_fields__)
+
+    def vote(self, counts: Counts, own: Sequence[int]) -> tuple[float, list[tuple[int, np.ndarray, float]]]:
+        """Toxic share of the votes, and the profiles that voted; the text's ``own`` labels don't count."""
+        mine = np.bincount(own, minlength=2)
+        place = self.place.get(counts, -1)
+        silent = (self.silent - (0 if counts else mine)) * self.worth
+        near = [(i, self.held[i] - (mine if i == place else 0), s) for s, i in (self.near(counts) if counts else ())]
+        near = [x for x in near if x[1].any()][: self.neighbours]
+        votes = sum((s * held * self.worth for _, held, s in near), np.zeros(2))
+        share = silent[1] / silent.sum() if silent.any() else 0.0
+        return float((votes[1] + self.prior * share) / (votes.sum() + self.prior)), near
+
+    def calibrate(self, examples: list[tuple[Counts, int]]) -> None:
+        """Fit the curve from votes to probabilities on ``examples``, each judged without its own label."""
+        if examples:
+            kinds = Counter(examples)
+            votes = np.array([self.vote(counts, [label])[0] for counts, label in kinds]).round(9)
+            labels = np.array([label for _, label in kinds])
+            self.curve = _rising(votes, labels, self.worth[labels] * np.array(list(kinds.values())))
 
 
 def score_toxicity(
@@ -163,6 +205,7 @@ def score_toxicity(
     text_col: str = "text",
     neighbours: int = 10,
     examples: int = 4096,
+    by_chance: float = 1.0,
     prior: float = 0.1,
 ) -> DataFrame:
     """Score every text of ``docs`` from 0 to 1 by its nearest labelled examples.
@@ -170,59 +213,71 @@ def score_toxicity(
     ``labels`` has two columns: a key of ``docs`` and 1 for toxic or 0 for not;
     rows with other or null values are ignored.  Up to ``examples`` texts of
     each label, chosen by a hash of their key and counted once however often
-    they were copied, make up the index with all their words.  Inverse document frequencies come from all of ``docs``.
-
-    Returns the key, ``score`` and ``evidence``: the key, label and similarity
-    of each neighbour.  A text without any word of the index, an empty or a null one
-    included, gets the share of toxic texts among the examples that have none
-    either (0 without examples), and the same share, weighted by ``prior``,
-    steadies votes from afar.  Every row is scored by itself, repeated ones too.
+    they were copied, give the vocabulary and the index.  ``by_chance`` is how
+    many words may enter the vocabulary by mere chance.  Inverse document
+    frequencies come from all of ``docs``.
+
+    Returns the key, ``score`` and ``evidence``: for each neighbour the key of
+    one example, how many ``toxic`` and ``clean`` examples are just like it, and
+    its similarity.  A text's own label, and those of its copies, never count
+    for its score.  A text without any telling word, an empty or a null one
+    included, is scored by the examples that have none either (0 without
+    examples); they also steady votes from afar, weighted by ``prior``.  Every
+    row is scored by itself, repeated ones too.
     """
-    spark = docs.sparkSession
     key, label = labels.columns
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label IN (0, 1) AND key IS NOT NULL")
-    chosen = [usable.where(F.col("label") == v).orderBy(F.xxhash64("key"), "key").limit(examples) for v in (0, 1)]
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
-    labelled = docs.select(F.col(id_col).alias("key"), text).join(F.broadcast(chosen[0].union(chosen[1])), "key")
-    found = stored(_counted(labelled), "examples").dropDuplicates(["label", "digest"])
-    found = stored(found, "distinct-examples")
-    rows = found.select("key", "label", "words", "counts").orderBy("key", "label").toArrow().combine_chunks()
-    keys, marks = rows["key"].to_pylist(), rows["label"].to_numpy().astype(np.int64)
-    kept = np.bincount(marks, minlength=2)
-    words = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
-    terms = {w: i for i, w in enumerate(words.dictionary.to_pylist())}
-    holder = np.repeat(marks, pc.list_value_length(rows["words"]).to_numpy())
-    held, toxic = (np.bincount(words.indices.to_numpy(), x, len(terms)) for x in (None, holder))
-    texts = docs.select(F.col(id_col), text)
-    weights = _telling(held, toxic, len(marks), kept[1]) * _rarity(texts.select("text"), terms)
-
-    # Each example votes for all the texts with its label that it stands for.
     sizes = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
-    stands_for = np.array([sizes[m] / kept[m] for m in marks.tolist()])
-    search = Search.build(terms, weights, (dict(zip(w.as_py(), n.as_py())) for w, n in zip(rows["words"], rows["counts"])))
-    silent = np.array([not weights[[terms[x] for x in w.as_py()]].any() for w in rows["words"]], dtype=bool)
-    share = float(stands_for[silent] @ marks[silent]) / max(float(stands_for[silent].sum()), 1.0)
-    shared = spark.sparkContext.broadcast((search, keys, marks.tolist(), stands_for.tolist()))
+    chosen = [usable.where(F.col("label") == v).orderBy(F.xxhash64("key"), "key").limit(examples) for v in (0, 1)]
+    chosen = stored(chosen[0].union(chosen[1]), "chosen-labels")
+    texts = docs.select(F.col(id_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    labelled = texts.join(F.broadcast(chosen), "key").dropDuplicates(["label", "digest"])
+
+    words = _telling_words(labelled, by_chance)
+    known = stored(_counted(texts, words), "telling-words")
+    held = {r.term: r["count"] for r in known.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
+    total = known.count()
+    idf = np.array([math.log((total + 1) / (held.get(i, 0) + 1)) + 1 for i in range(len(words))])
+
+    found = known.join(F.broadcast(chosen), "key").groupBy("label", "digest").agg(F.min_by(F.struct("key", "terms", "counts"), "key").alias("x"))
+    rows = [(tuple(zip(r.x.terms, r.x.counts)), r.label, r.x.key, r.digest) for r in found.collect()]
+    rows.sort(key=lambda r: (r[0], r[2], r[1]))
+    profiles = sorted({counts for counts, *_ in rows if counts})
+    place = {counts: i for i, counts in enumerate(profiles)}
+    keys, of_profile, silent = [None] * len(profiles), np.zeros((len(profiles), 2), np.int64), np.zeros(2, np.int64)
+    own: dict[int, list[int]] = {}
+    for counts, mark, example, digest in rows:
+        own.setdefault(digest, []).append(mark)
+        if counts:
+            of_profile[place[counts], mark] += 1
+            keys[place[counts]] = example if keys[place[counts]] is None else keys[place[counts]]
+        else:
+            silent[mark] += 1
+    in_all = silent + of_profile.sum(axis=0)
+    worth = np.array([sizes.get(v, 0) / max(int(in_all[v]), 1) for v in (0, 1)])
+    voters = _Voters(BlockMaxIndex.build(idf, profiles), keys, of_profile, silent, worth, own, place, neighbours, prior)
+    voters.calibrate([(counts, mark) for counts, mark, *_ in rows])
+    shared = docs.sparkSession.sparkContext.broadcast(voters)
 
-    id_field = texts.schema[0]
     neighbour = T.StructType([
-        T.StructField("key", labels.schema[0].dataType), T.StructField("label", T.IntegerType()), T.StructField("similarity", T.DoubleType())
+        T.StructField("key", labels.schema[0].dataType), T.StructField("toxic", T.LongType()),
+        T.StructField("clean", T.LongType()), T.StructField("similarity", T.DoubleType()),
     ])
+    id_field = T.StructField(id_col, known.schema["key"].dataType)
     schema = T.StructType([id_field, T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(neighbour))])
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search, keys, marks, stands_for = shared.value
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voters = shared.value
         for batch in batches:
-            scores, evidence = [], []
-            for text in batch.column(1):
-                near = search.nearest(Counter(words_of(text.as_py())), neighbours)
-                weights = [s * stands_for[i] for s, i in near]
-                voted = math.fsum(w * marks[i] for w, (_, i) in zip(weights, near))
-                scores.append((voted + prior * share) / (math.fsum(weights) + prior))
-                evidence.append([{"key": keys[i], "label": marks[i], "similarity": s} for s, i in near])
+            votes, evidence = [], []
+            for digest, terms, counts in zip(*(batch.column(c).to_pylist() for c in ("digest", "terms", "counts"))):
+                vote, near = voters.vote(tuple(zip(terms, counts)), voters.own.get(digest, ()))
+                votes.append(round(vote, 9))
+                evidence.append([{"key": voters.keys[i], "toxic": int(n[1]), "clean": int(n[0]), "similarity": s} for i, n, s in near])
+            scores = np.interp(np.array(votes, dtype=np.float64), *voters.curve)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, to_arrow_type(schema[2].dataType))],
-                names=schema.names,
+                [batch.column("key"), pa.array(scores, pa.float64()), pa.array(evidence, to_arrow_type(schema[2].dataType))], names=schema.names,
             )
 
-    return texts.mapInArrow(vote, schema)
+    return known.mapInArrow(score, schema)

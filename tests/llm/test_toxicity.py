@@ -8,29 +8,39 @@ from collections import Counter
 
 import numpy as np
 
-from emberlog.llm.toxicity import Search, score_toxicity
+from emberlog.llm.toxicity import BlockMaxIndex, _rising, score_toxicity
 
 
-def test_search_equals_a_full_scan():
+def test_index_equals_a_full_scan_and_skips_blocks():
     rng = random.Random(2)
-    words = [f"w{i}".encode() for i in range(60)]
-    idf = np.array([1 + rng.random() for _ in words])
-    texts = [Counter(rng.choices(words, weights=range(60, 0, -1), k=rng.randrange(0, 12))) for _ in range(500)]
-    search = Search.build({w: i for i, w in enumerate(words)}, idf, texts)
+    idf = np.array([1 + rng.random() for _ in range(60)])
+    draw = lambda: Counter(rng.choices(range(60), weights=range(60, 0, -1), k=rng.randrange(1, 12)))
+    profiles = sorted({tuple(sorted(draw().items())) for _ in range(2000)})
+    index = BlockMaxIndex.build(idf, profiles, block=16)
 
     def unit(counts):
-        v = np.zeros(len(words))
-        for w, n in counts.items():
-            v[words.index(w)] = (1 + math.log(n)) * idf[words.index(w)]
+        v = np.zeros(len(idf))
+        for t, n in counts:
+            v[t] = (1 + math.log(n)) * idf[t]
         return v / (np.linalg.norm(v) or 1)
 
-    matrix = np.array([unit(t) for t in texts])
-    for query in texts[:80]:
-        scores = matrix @ unit(query)
-        want = np.sort(scores[scores > 0])[::-1][:7]
-        got = search.nearest(query, 7)
-        assert np.allclose([s for s, _ in got], want)
-        assert np.allclose([scores[i] for _, i in got], want)
+    matrix = np.array([unit(t) for t in profiles])
+    blocks = -(-len(profiles) // 16)
+    for query in [*profiles[::20], *(tuple(sorted(draw().items())) for _ in range(40))]:
+        scores = (matrix @ unit(query)).round(12)
+        want = [(scores[i], i) for i in np.argsort(-scores, kind="stable")[:7] if scores[i] > 0]
+        got = index.nearest(query, 7)
+        assert np.allclose([s for s, _ in got], [s for s, _ in want])
+        assert np.allclose([scores[i] for _, i in got], [s for s, _ in want])
+    asked = len(profiles[::20]) + 40
+    assert index.blocks_read < 0.7 * asked * blocks
+    assert index.nearest((), 7) == []
+
+
+def test_calibration_rises_and_fits():
+    votes, toxic = np.array([0.1, 0.2, 0.3, 0.6, 0.7, 0.9]), np.array([0, 1, 0, 0, 1, 1])
+    at, share = _rising(votes, toxic, np.ones(6))
+    assert np.allclose(at, [0.1, 1.1 / 3, 0.8]) and np.allclose(share, [0, 1 / 3, 1])
 
 
 def _corpus(n):
@@ -67,11 +77,23 @@ def test_insults_of_a_small_language(spark, documents):
 def test_different_examples_with_a_common_passage_all_count(spark, documents):
     """Only whole copies are one example; made-up texts that share a passage are not."""
     passage = " ".join(f"notice{i}" for i in range(40))
-    rows = [(i, f"{passage} fine{i} fine{i + 1}") for i in range(1, 9)] + [(i, f"{passage} insult{i % 4} insult9") for i in range(11, 19)]
-    labels = spark.createDataFrame([(i, int(i > 10)) for i, _ in rows], "doc_id long, toxic int")
-    asked = " ".join(["insult9", *(f"fine{i}" for i in range(1, 10))])
-    got = score_toxicity(documents([*rows, (20, asked)]), labels, neighbours=50).where("doc_id = 20").first()
-    assert sorted(e.label for e in got.evidence) == [0] * 8 + [1] * 4
+    rows = [(i, f"{passage} fine{i} fine{i + 1}") for i in range(1, 9)] + [(i, f"{passage} insult{i} insult9") for i in range(11, 19)]
+    labels = spark.createDataFrame([(i, int(i > 10)) for i, _ in [*rows, (30, "")]], "doc_id long, toxic int")
+    got = score_toxicity(documents([*rows, (30, rows[-1][1]), (20, "you insult9")]), labels).where("doc_id = 20").first()
+    assert [(e.toxic, e.clean) for e in got.evidence] == [(8, 0)] and got.score > 0.9
+
+
+def test_own_label_never_counts(spark, documents):
+    """Changing the label of one made-up text changes neither its own score nor that of its copy."""
+    rows = [r[:2] for r in _corpus(400)]
+    marks = {i: y for i, _, y in _corpus(400)}
+
+    def scores(mark):
+        labels = spark.createDataFrame([*((i, y) for i, y in marks.items() if i != 8), (8, mark)], "doc_id long, toxic int")
+        got = score_toxicity(documents([*rows, (1000, rows[8][1])]), labels).where("doc_id IN (8, 1000)").collect()
+        return {r.doc_id: r.score >= 0.5 for r in got}
+
+    assert scores(0) == scores(1) == {8: True, 1000: True}
 
 
 def test_without_labels_or_documents(spark, documents):
