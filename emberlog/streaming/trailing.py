@@ -18,6 +18,7 @@ from emberlog.functions.levels import is_error
 from emberlog.functions.payloads import decode_payload, validate_logs
 from emberlog.functions.render import trailing_alert_line, typed_alert_line
 from emberlog.sources.store import write_batch
+from emberlog.sources.streams import delivered
 from emberlog.streaming.window_state import COORDS, ROWS_PER_BUCKET, WindowState
 
 
@@ -68,7 +69,7 @@ def start_trailing_alerts(
     * ``alert_lines`` - the alert messages as text lines;
     * ``quarantine``  - rejected records with payload and reason.
     """
-    text = raw.select(*COORDS, "kafka_time", decode_payload(F.col("value")).alias("payload"))
+    text = delivered(raw).select(*COORDS, "kafka_time", decode_payload(F.col("value")).alias("payload"))
     out = out_dir.rstrip("/")
     window = WindowState(
         checkpoint, {"error_count": (hit if hit is not None else is_error(F.col("log_level")), window_seconds)},
