@@ -6,14 +6,13 @@ record's broker coordinates (``kafka_partition``, ``kafka_offset``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberlog.functions.levels import is_level_exact, is_level_ignore_case, type_key
 from emberlog.functions.payloads import STRICT_JSON, with_one_object
 from emberlog.operators import records as rec
-from emberlog.operators.trailing import trailing_counts
 from emberlog.session import run_dir, use_utc
 from emberlog.sources.tables import read_topic
 
@@ -95,43 +94,39 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 RETRY_SECONDS = 60
 
 
-def redelivery_flags(topic: DataFrame, window_seconds: int = RETRY_SECONDS) -> DataFrame:
-    """Flag producer retries: the same payload bytes seen shortly before, under another offset.
+def without_redeliveries(topic: DataFrame, window_seconds: int = RETRY_SECONDS) -> DataFrame:
+    """The coordinates and times of the records that are not producer retries.
 
     A record is a retry when some earlier record in arrival order (broker
     time, partition, offset) of the same topic has a byte-identical non-NULL
-    value and arrived at most ``window_seconds`` before it.  That is a
-    trailing count per payload: count the same-payload records of the last
-    ``window_seconds`` up to and including this one; two or more means retry.
-    Payloads are compared through their SHA-256 digest, so the shuffle carries
-    32 bytes per record instead of the payload, and the sweep's time buckets
-    split a payload repeated across the whole topic over many tasks.
+    value and arrived at most ``window_seconds`` before it.
+
+    Time is cut into slots of that length.  Of equal payloads in one slot only
+    the first can be no retry, and it is one if the last of the slot before came
+    close enough.  So records are grouped by payload and slot, which keeps a
+    payload repeated across the whole topic from landing in one task, and one
+    small row per group meets the row of the slot before.  Payloads are compared
+    through their SHA-256 digest.
     """
-    keyed = topic.where(F.col("value").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_time",
-        F.sha2(F.col("value"), 256).alias("__digest"),
+    micros, length = F.unix_micros("kafka_time"), int(window_seconds * 1_000_000)
+    comparable = F.col("value").isNotNull() & F.col("kafka_time").isNotNull()
+    slots = topic.where(comparable).groupBy(
+        "topic", F.unhex(F.sha2("value", 256)).alias("digest"), (micros - F.pmod(micros, F.lit(length))).alias("slot")
+    ).agg(
+        F.min(F.struct("kafka_time", "kafka_partition", "kafka_offset")).alias("first"), F.max(micros).alias("last")
     )
-    counted = trailing_counts(
-        keyed,
-        clock="kafka_time",
-        event_time="kafka_time",
-        hits={"__same": (F.lit(True), window_seconds)},
-        order=(F.col("kafka_partition"), F.col("kafka_offset")),
-        group=("topic", "__digest"),
-        keep=("kafka_partition", "kafka_offset", "kafka_time"),
+    before = F.lag("last").over(Window.partitionBy("topic", "digest").orderBy("slot"))
+    firsts = slots.select("first", before.alias("before")).where(
+        F.col("before").isNull() | (F.unix_micros("first.kafka_time") - F.col("before") > length)
     )
-    flagged = counted.select("kafka_partition", "kafka_offset", "kafka_time", (F.col("__same") >= 2).alias("is_retry"))
-    nulls = topic.where(F.col("value").isNull()).select(
-        "kafka_partition", "kafka_offset", "kafka_time", F.lit(False).alias("is_retry")
-    )
-    return flagged.unionByName(nulls)
+    columns = ("kafka_partition", "kafka_offset", "kafka_time")
+    return firsts.select(*[f"first.{c}" for c in columns]).unionByName(topic.where(~comparable).select(*columns))
 
 
 def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without producer retries (same payload re-sent within a minute)."""
     use_utc(spark)
-    flags = redelivery_flags(read_topic(spark, data_dir))
-    return flags.where(~F.col("is_retry")).select("kafka_partition", "kafka_offset", "kafka_time")
+    return without_redeliveries(read_topic(spark, data_dir))
 
 
 def quarantine_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
