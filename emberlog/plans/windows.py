@@ -120,7 +120,7 @@ def alert_with_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     An alert candidate fires when no earlier fired alert lies less than five
     minutes before it; suppressed candidates start no cooldown.  The chain of
     fired alerts is computed by :func:`emberlog.operators.spacing.greedy_spaced`
-    (ranks, jump table, pointer doubling), not walked in one task.
+    (ranks, then steps through ever longer blocks of time), not walked in one task.
     """
     use_utc(spark)
     counts = topic_error_counts(read_topic(spark, data_dir))
