@@ -7,8 +7,10 @@ therefore waits until every partition has passed its broker time.
 Each micro-batch writes the few columns of its own records that counting needs,
 and nothing else.  Which of them still wait, and which hits may still count,
 follows from their times and from how far the batch before had come, a single
-small row.  Now and then the records still needed are written together as a
-snapshot, and older ones are deleted.  A batch that runs again starts from the
+small row.  Once the records added since outnumber those kept before, the ones
+still needed are written together as a snapshot, and older ones are deleted.  So
+a micro-batch reads little more than it needs, and however many records wait,
+each is rewritten only a few times.  A batch that runs again starts from the
 same rows and overwrites its own.
 """
 
@@ -27,8 +29,10 @@ from emberlog.operators.trailing import trailing_counts
 from emberlog.sources.store import batch_folder, delete_folder, write_batch
 
 COORDS = ("kafka_partition", "kafka_offset")
-# Micro-batches between two snapshots.
+# Most micro-batches between two snapshots.
 SNAPSHOT_EVERY = 24
+# Records that are read again in each micro-batch rather than sorted out by a snapshot.
+FEW_RECORDS = 50_000
 # Records that one task sorts when many come due at once.
 ROWS_PER_BUCKET = 1_000_000
 
@@ -41,6 +45,8 @@ class Progress:
     until: int | None = None  # all records before this broker time have been evaluated
     snapshot: int | None = None  # number of the snapshot to start from
     first: int = 0  # first micro-batch whose records are not in it
+    kept: int = 0  # records in the snapshot
+    added: int = 0  # records of the micro-batches since
 
 
 def finished(batch_id: int) -> int:
@@ -136,7 +142,9 @@ class WindowState:
             passed.append(max(times) - self.idle_seconds * 1_000_000)
         return max(passed, default=None)
 
-    def _evaluate(self, ready: DataFrame, earlier: DataFrame, number: int) -> None:
+    def _evaluate(self, ready: DataFrame, earlier: DataFrame, number: int, most: int) -> None:
+        """Count after each record of ``ready``, which has ``most`` records at the most."""
+        many = most > self.rows_per_bucket
         counted = trailing_counts(
             ready,
             clock="kafka_time",
@@ -144,7 +152,7 @@ class WindowState:
             hits={n: (F.col(f"hit_{n}"), win) for n, (_, win) in self.hits.items()},
             order=[F.col(c) for c in COORDS],
             group=tuple(self.keys),
-            bounds=bucket_bounds(ready, F.unix_micros("kafka_time"), rows_per_bucket=self.rows_per_bucket),
+            bounds=bucket_bounds(ready, F.unix_micros("kafka_time"), rows_per_bucket=self.rows_per_bucket) if many else [],
             earlier=earlier,
             materialize=False,
             keep=(*COORDS, "kafka_time"),
@@ -162,28 +170,31 @@ class WindowState:
         )
         write_batch(own, f"{self.folder}/records", batch_id)
         self.written.append((batch_id, batch_folder(f"{self.folder}/records", batch_id)))
-        latest = dict(before.latest)
-        for part, time in checked.groupBy("kafka_partition").agg(F.unix_micros(F.max("kafka_time"))).collect():
+        latest, added = dict(before.latest), before.added
+        for part, time, valid in checked.groupBy("kafka_partition").agg(F.unix_micros(F.max("kafka_time")), F.count_if("valid")).collect():
             latest[part] = max((t for t in (latest.get(part), time) if t is not None), default=None)
+            added += valid
         until = self._turn(before, list(latest.items()))
 
         own = spark.read.schema(self.schema).parquet(batch_folder(f"{self.folder}/records", batch_id))
         known = self._records(spark, before, batch_id)
         done = F.col("evaluated") | self._passed(before.until)
         ready = known.where(~done).union(own).where(self._passed(until))
-        self._evaluate(ready, known.where(done & self._alive(before.until)), batch_id)
+        self._evaluate(ready, known.where(done & self._alive(before.until)), batch_id, before.kept + added)
 
-        after = replace(before, latest=list(latest.items()), until=until)
-        if batch_id - before.first + 1 >= self.snapshot_every:
+        after = replace(before, latest=list(latest.items()), until=until, added=added)
+        if batch_id - before.first + 1 >= self.snapshot_every or added > max(before.kept, FEW_RECORDS):
             kept = known.withColumn("evaluated", done).union(own).withColumn("evaluated", F.col("evaluated") | self._passed(until))
             after = self._snapshot(kept.where(~F.col("evaluated") | self._alive(until)), after, batch_id, batch_id)
         self._save(spark, after, batch_id)
         self.last = batch_id, after
 
     def _snapshot(self, kept: DataFrame, progress: Progress, batch_id: int, number: int) -> Progress:
+        path = batch_folder(f"{self.folder}/snapshots", number)
         write_batch(kept, f"{self.folder}/snapshots", number)
-        self.written.append((batch_id, batch_folder(f"{self.folder}/snapshots", number)))
-        return replace(progress, snapshot=number, first=batch_id + 1)
+        self.written.append((batch_id, path))
+        rows = kept.sparkSession.read.schema(self.schema).parquet(path).count()
+        return replace(progress, snapshot=number, first=batch_id + 1, kept=rows, added=0)
 
     def _clean(self, spark: SparkSession, batch_id: int, progress: Progress) -> None:
         """Delete what this run wrote and ``progress``, which ``batch_id`` left, no longer needs."""
@@ -206,6 +217,6 @@ class WindowState:
         if progress.snapshot == finished(last):
             return
         known, done = self._records(spark, progress, last + 1), F.col("evaluated") | self._passed(progress.until)
-        self._evaluate(known.where(~done), known.where(done & self._alive(progress.until)), finished(last))
+        self._evaluate(known.where(~done), known.where(done & self._alive(progress.until)), finished(last), progress.kept + progress.added)
         after = self._snapshot(known.where(self._alive(progress.until)).withColumn("evaluated", F.lit(True)), progress, last, finished(last))
         self._save(spark, after, finished(last))
