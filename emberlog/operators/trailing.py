@@ -29,6 +29,8 @@ from emberlog.operators.prefix import ordered_buckets, running_totals, with_buck
 from emberlog.session import shared_dir
 
 _MICROS = 1_000_000
+# An instant before all others.
+_START = -(2**62)
 
 
 def _micros(ts: Column) -> Column:
@@ -39,31 +41,25 @@ def _window_micros(window_seconds: float) -> int:
     return int(round(float(window_seconds) * _MICROS))
 
 
-def _expiries(staged: DataFrame, names: list[str], group: Sequence[str]) -> DataFrame:
+def _changes(spans: DataFrame, names: list[str], group: Sequence[str], earlier: bool) -> DataFrame:
     """One row per (group, count, expiry instant) with minus the number of hits expiring there.
 
     All counts are handled in one pass: each live hit becomes a (count index,
-    instant) pair, and one grouped count (combined map-side) turns a burst of
-    hits sharing an instant into a single row.
+    instant) pair, and one grouped sum (combined map-side) turns a burst of
+    hits sharing an instant into a single row.  With ``earlier``, the hits of
+    rows marked ``__before`` are also added, at an instant before all others.
     """
-    pairs = F.filter(
-        F.array(*[
-            F.when(F.col(f"__h_{n}"), F.struct(F.lit(i).alias("k"), F.col(f"__x_{n}").alias("x")))
-            for i, n in enumerate(names)
-        ]),
-        lambda e: e.isNotNull(),
-    )
-    exploded = staged.select(*group, F.explode(pairs).alias("__e"))
-    counted = exploded.groupBy(*group, F.col("__e.k").alias("__k"), F.col("__e.x").alias("__t")).agg(
-        F.count(F.lit(1)).alias("__n")
-    )
-    return counted.select(
+    pairs = [f"IF(`__h_{n}`, struct({i} AS k, `__x_{n}` AS x, -1L AS d), NULL)" for i, n in enumerate(names)]
+    if earlier:
+        pairs += [f"IF(__before AND `__h_{n}`, struct({i} AS k, {_START}L AS x, 1L AS d), NULL)" for i, n in enumerate(names)]
+    exploded = spans.select(*group, F.expr(f"explode(filter(array({', '.join(pairs)}), e -> e IS NOT NULL)) AS __e"))
+    summed = exploded.groupBy(*group, F.expr("__e.k AS __k"), F.expr("__e.x AS __t")).agg(F.expr("sum(__e.d) AS __n"))
+    return summed.select(
         *group,
         "__t",
-        F.lit(2).alias("__ph"),
-        F.lit(False).alias("__probe"),
-        *[F.when(F.col("__k") == i, -F.col("__n")).otherwise(F.lit(0)).cast("long").alias(f"__d_{n}")
-          for i, n in enumerate(names)],
+        F.expr("2 AS __ph"),
+        F.expr("false AS __probe"),
+        *[F.expr(f"IF(__k = {i}, __n, 0L) AS `__d_{n}`") for i, n in enumerate(names)],
     )
 
 
@@ -128,25 +124,14 @@ def trailing_counts(
     now = _micros(F.col(clock))
     payload = list(keep) if keep is not None else list(arrivals.columns)
     carry = payload + [g for g in group if g not in payload]
-    live = {
-        n: (
-            F.coalesce(pred, F.lit(False))
-            & F.col(event_time).isNotNull()
-            & (_micros(F.col(event_time)) + F.lit(_window_micros(win)) >= now)
-        )
-        for n, (pred, win) in hits.items()
-    }
-
-    def flagged(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return df.select(
-            *columns,
-            now.alias("__t"),
-            *[live[n].alias(f"__h_{n}") for n in names],
-            *[(_micros(F.col(event_time)) + F.lit(_window_micros(win))).alias(f"__x_{n}")
-              for n, (_pred, win) in hits.items()],
-        )
-
-    staged = flagged(arrivals, carry)
+    stamp = _micros(F.col(event_time))
+    ends = {n: stamp + F.lit(_window_micros(win)) for n, (_pred, win) in hits.items()}
+    flags = [
+        *[(F.coalesce(pred, F.lit(False)) & stamp.isNotNull() & (ends[n] >= now)).alias(f"__h_{n}") for n, (pred, _win) in hits.items()],
+        *[end.alias(f"__x_{n}") for n, end in ends.items()],
+    ]
+
+    staged = arrivals.select(*carry, now.alias("__t"), *flags)
     if materialize:
         shared_dir(arrivals.sparkSession)
         staged = staged.checkpoint(eager=True)
@@ -155,9 +140,13 @@ def trailing_counts(
         "__t",
         F.lit(0).alias("__ph"),
         F.lit(emit_arrivals).alias("__probe"),
-        *[F.col(f"__h_{n}").cast("long").alias(f"__d_{n}") for n in names],
+        *[F.expr(f"CAST(`__h_{n}` AS BIGINT) AS `__d_{n}`") for n in names],
     )
-    parts = [rows, _expiries(staged, names, group)]
+    spans = staged.select(*group, *[f"__{kind}_{n}" for kind in "hx" for n in names])
+    if earlier is not None:
+        before = earlier.select(*group, *flags, F.lit(True).alias("__before"))
+        spans = spans.withColumn("__before", F.lit(False)).union(before)
+    parts = [rows, _changes(spans, names, group, earlier is not None)]
     if probes is not None:
         parts.append(
             probes.select(
@@ -168,18 +157,6 @@ def trailing_counts(
                 F.col(clock),
             )
         )
-    if earlier is not None:
-        before = flagged(earlier, group)
-        parts.append(
-            before.groupBy(*group).agg(*[F.count_if(f"__h_{n}").alias(f"__d_{n}") for n in names]).select(
-                *group,
-                F.lit(-(2**62)).alias("__t"),
-                F.lit(0).alias("__ph"),
-                F.lit(False).alias("__probe"),
-                *[f"__d_{n}" for n in names],
-            )
-        )
-        parts.append(_expiries(before, names, group))
     events = parts[0]
     for p in parts[1:]:
         events = events.unionByName(p, allowMissingColumns=True)
