@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberlog.llm.suffix_tree_lm import score_documents
+from emberlog.session import shared_dir
 
 SMALL = {"divergence": 3.0}
 
@@ -75,3 +77,10 @@ def test_rare_pairs_count_in_a_large_vocabulary(documents):
     bear, end = (6 + 5 * alone("bear")) / (6 + 5), (6 + 5 * alone("\n")) / (6 + 5)
     # Two words before the end predict no better than one, so they are no state.
     assert got.score == pytest.approx(math.log10(alone("polar") * bear * end))
+
+
+def test_only_the_last_blocks_stay_on_disk(spark, documents):
+    stored = lambda: set(Path(shared_dir(spark).removeprefix("file:")).glob("word-blocks-*"))
+    before = stored()
+    scores = score_documents(documents(_texts(50)), F.lit(True), **SMALL)
+    assert scores.count() == 50 and len(stored() - before) == 1
